@@ -139,9 +139,9 @@ LAG_TRAINING_SQL = """training AS (
 )"""
 
 
-def with_ctes(*ctes: str, select: str) -> str:
+def with_ctes(*ctes: str, select: str, recursive: bool = False) -> str:
     """A full statement from common table expressions and a final SELECT."""
-    return "WITH " + ",\n".join(ctes) + "\n" + select
+    return ("WITH RECURSIVE " if recursive else "WITH ") + ",\n".join(ctes) + "\n" + select
 
 
 BASE_CTES = (RAW_SQL, TYPED_SQL, CLEANED_SQL, FEATURES_SQL)

@@ -58,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--log", required=True)
     s.add_argument("--rejects", required=True)
     s.add_argument("--checkpoint", required=True)
-    s.add_argument("--source", default=None, help="folder holding the topic table")
+    s.add_argument("--source", default=None, help="folder of topic Parquet files")
     s.add_argument("--kafka-servers", default=None)
     s.add_argument("--kafka-topic", default=None)
     s.add_argument("--interval", default="10 seconds")

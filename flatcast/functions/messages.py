@@ -55,8 +55,12 @@ def _is_number(v: Column) -> Column:
 
 
 def _finite_number(v: Column) -> Column:
-    """The JSON number as a double when it is a finite number, else NULL."""
-    d = F.try_variant_get(v, "$", "double")
+    """The JSON number as a double when it is a finite number, else NULL.
+
+    The number goes through its exact decimal text, so the double is the
+    correctly rounded value of what was sent.
+    """
+    d = F.try_variant_get(v, "$", "string").try_cast("double")
     ok = _is_number(v) & d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
     return F.when(ok, d)
 

@@ -151,12 +151,16 @@ def request_job(spark: SparkSession, features_path: str, model_path: str, output
 def stream_scoring_job(spark: SparkSession, model_path: str, log_path: str, rejects_path: str, checkpoint: str,
                        source_dir: str | None = None, kafka_servers: str | None = None,
                        kafka_topic: str | None = None, interval: str = "10 seconds", available_now: bool = False):
-    """Score the topic into a prediction log; fails at start when the model is missing."""
+    """Score the topic into a prediction log; fails at start when the model is missing.
+
+    The source is a Kafka topic or a folder of topic files (new files are
+    picked up as they arrive).
+    """
     model = models.load_model(model_path)
     if kafka_servers and kafka_topic:
         stream = topic.read_kafka_stream(spark, kafka_servers, kafka_topic)
     elif source_dir:
-        stream = topic.read_topic_stream(spark, source_dir)
+        stream = topic.read_topic_folder_stream(spark, source_dir)
     else:
         raise ValueError("give a topic folder or Kafka servers and topic")
     return scoring.start_scoring(stream, forecasting.scorer(model), log_path, rejects_path, checkpoint,

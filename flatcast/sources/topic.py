@@ -29,14 +29,21 @@ def read_topic(spark: SparkSession, data_dir: str, table: str = TOPIC_TABLE) ->
 
 def read_topic_stream(spark: SparkSession, data_dir: str, table: str = TOPIC_TABLE,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic table as a file stream; new files appended later are picked up."""
-    reader = (spark.readStream.schema(TOPIC_SCHEMA)
-              .option("pathGlobFilter", f"{table}.parquet"))
+    """The topic table ``<data_dir>/<table>.parquet`` as a file stream."""
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir.rstrip("/"))
 
 
+def read_topic_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of topic Parquet files as a stream; files added later are picked up."""
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder.rstrip("/"))
+
+
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting_offsets: str = "earliest", **options: str) -> DataFrame:
     """A Kafka topic from its earliest offset, reshaped to the topic columns.

@@ -25,12 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.functions import messages as msg
-from flatcast.operators import cleaning, enrich, models, profiles
-from flatcast.operators import panel as pn
-from flatcast.operators.requests import encode_messages, perturb_values, sample_with_replacement, scoring_requests
+from flatcast.operators import cleaning, enrich, models
+from flatcast.operators.requests import encode_messages
 from flatcast.operators.scenarios import generate_scenarios, latest_month_start
-from flatcast.plans import forecasting, price
-from flatcast.plans.sales import LATEST_MONTH_COLUMNS
+from flatcast.plans import forecasting, price, requests
 from flatcast.plans.scenarios import price_scenarios
 from flatcast.sources import sinks, topic
 from flatcast.sources.batches import read_batches, union_batches
@@ -38,9 +36,14 @@ from flatcast.streaming import scoring
 
 
 def ingest_job(spark: SparkSession, inputs: Sequence[str], output: str) -> DataFrame:
-    """Clean raw batches; write ``<output>/parquet`` and ``<output>/csv`` sorted by month."""
+    """Clean raw batches; write ``<output>/parquet`` and ``<output>/csv`` sorted by month.
+
+    Order within a month is unspecified; a hash of the row breaks ties so the
+    range partitioning behind the sort can split a large month over many
+    tasks instead of sending each month to one.
+    """
     cleaned = cleaning.clean_sales(union_batches(read_batches(spark, inputs)))
-    ordered = cleaned.orderBy("month")
+    ordered = cleaned.orderBy("month", F.xxhash64(*cleaned.columns))
     sinks.write_parquet(ordered, output.rstrip("/") + "/parquet")
     sinks.write_csv(ordered, output.rstrip("/") + "/csv")
     return spark.read.parquet(output.rstrip("/") + "/parquet")
@@ -131,15 +134,7 @@ def request_job(spark: SparkSession, features_path: str, model_path: str, output
     seeded noise.  Messages go to a Kafka topic or to text files.
     """
     model = models.load_model(model_path)
-    features = spark.read.parquet(features_path)
-    panel = pn.monthly_panel(features)
-    latest = profiles.latest_month_rows(features).select(*LATEST_MONTH_COLUMNS)
-    size = n if n is not None else latest.count()
-    drawn = sample_with_replacement(latest, size, seed)
-    day = as_of if as_of is not None else latest_month_start(features)
-    reqs = scoring_requests(drawn, pn.latest_lags(panel), pn.alphabetical_codes(panel), day, carry=("draw",))
-    scored = forecasting.scorer(model)(reqs)
-    priced = perturb_values(scored, "prediction", "resale_price", seed=seed, key="draw")
+    priced = requests.priced_requests_of(spark.read.parquet(features_path), model, n, seed, as_of)
     messages = encode_messages(priced, msg.REQUIRED_FIELDS + [msg.OPTIONAL_NUMBER])
     if kafka_servers and kafka_topic:
         topic.publish_to_kafka(messages, kafka_servers, kafka_topic)

@@ -22,7 +22,7 @@ from typing import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PRICE_CATEGORIES = ["town", "flat_type", "flat_model"]
@@ -77,8 +77,18 @@ def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
         cached.unpersist()
 
 
+# Models loaded or saved by this application, by location: reloading a
+# 100-tree ensemble costs several Spark jobs, and analyses reuse models often.
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
+
+
+def _key(path: str) -> tuple[str, str]:
+    return SparkSession.active().sparkContext.applicationId, path.rstrip("/")
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
+    _LOADED[_key(path)] = model
 
 
 def load_model(path: str) -> PipelineModel:
@@ -89,6 +99,14 @@ def load_model(path: str) -> PipelineModel:
         raise FileNotFoundError(f"no saved model at {path}") from exc
 
 
+def load_model_cached(path: str) -> PipelineModel:
+    """Like :func:`load_model`, reusing a model this application already loaded or saved there."""
+    key = _key(path)
+    if key not in _LOADED:
+        _LOADED[key] = load_model(path)
+    return _LOADED[key]
+
+
 def score(model: PipelineModel, df: DataFrame, features: Sequence[str] | None = None,
           keep: Sequence[str] | None = None) -> DataFrame:
     """Append ``prediction``; NULL when any of ``features`` is NULL.

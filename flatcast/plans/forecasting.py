@@ -22,7 +22,7 @@ from flatcast.operators.metrics import regression_metrics
 from flatcast.plans import series, tables
 from flatcast.plans.series import NEWEST_SQL, START_STATE_SQL
 from flatcast.plans.tables import CODES_SQL, PANEL_CTES, with_ctes
-from flatcast.session import dataset_folder
+from flatcast.session import dataset_folder, materialize
 
 HORIZON = 24
 
@@ -35,14 +35,19 @@ def codes_path(spark: SparkSession, data_dir: str) -> str:
     return dataset_folder(spark, data_dir, "models", "lag", "town_codes")
 
 
+def panel_of(features: DataFrame) -> DataFrame:
+    """The town panel of a feature table, materialized once (it is small)."""
+    return materialize(pn.monthly_panel(features))
+
+
 def lag_split_of(features: DataFrame) -> DataFrame:
     """Lag training rows of a feature table with their ordered ``split`` side."""
-    panel = pn.monthly_panel(features)
+    panel = panel_of(features)
     return pn.ordered_split(pn.lag_training_set(panel, pn.alphabetical_codes(panel)))
 
 
 def start_state_of(features: DataFrame) -> DataFrame:
-    panel = pn.monthly_panel(features)
+    panel = panel_of(features)
     return pn.forecast_start_state(panel, pn.alphabetical_codes(panel))
 
 
@@ -56,7 +61,7 @@ def train_on(features: DataFrame, path: str, town_codes_path: str | None = None,
     model = models.fit(models.lag_pipeline(**params), rows.where(F.col("split") == "train"))
     models.save_model(model, path)
     if town_codes_path:
-        pn.alphabetical_codes(pn.monthly_panel(features)).write.mode("overwrite").parquet(town_codes_path)
+        pn.alphabetical_codes(panel_of(features)).write.mode("overwrite").parquet(town_codes_path)
     return model
 
 
@@ -85,7 +90,7 @@ def train_model(spark: SparkSession, data_dir: str, path: str | None = None, **p
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved lag model of this data location, trained first if absent."""
     try:
-        return models.load_model(model_path(spark, data_dir))
+        return models.load_model_cached(model_path(spark, data_dir))
     except FileNotFoundError:
         return train_model(spark, data_dir)
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from flatcast.operators import panel as pn
 from flatcast.operators import profiles
-from flatcast.operators.requests import encode_messages, sample_with_replacement, scoring_requests
+from flatcast.operators.requests import (REQUEST_COLUMNS, encode_messages, perturb_values,
+                                        sample_with_replacement, scoring_requests)
 from flatcast.operators.scenarios import latest_month_start
 from flatcast.plans import forecasting, tables
 from flatcast.plans.sales import LATEST_MONTH_COLUMNS
 from flatcast.plans.series import NEWEST_SQL
 from flatcast.plans.tables import BASE_CTES, CODES_SQL, PANEL_SQL, with_ctes
+from flatcast.session import materialize
 
 SEED = 42
 
@@ -70,6 +72,29 @@ def publish_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_messages(requests(spark, data_dir))
 
 
+def priced_requests_of(features: DataFrame, model, n: int | None = None, seed: int = SEED,
+                       as_of: Column | str | datetime.date | None = None) -> DataFrame:
+    """Requests for ``n`` seeded draws of latest-month sales, priced for publishing.
+
+    Each request's ``resale_price`` is the lag model's prediction times
+    ``1 + N(0, 0.05)``, rounded to cents: a simulated observed price.  The
+    noise is keyed by the draw number, so it survives retries.
+    """
+    panel = materialize(pn.monthly_panel(features))
+    latest = profiles.latest_month_rows(features).select(*LATEST_MONTH_COLUMNS)
+    size = n if n is not None else latest.count()
+    drawn = sample_with_replacement(latest, size, seed)
+    day = as_of if as_of is not None else latest_month_start(features)
+    reqs = scoring_requests(drawn, pn.latest_lags(panel), pn.alphabetical_codes(panel), day, carry=("draw",))
+    priced = perturb_values(forecasting.scorer(model)(reqs), "prediction", "resale_price", seed=seed, key="draw")
+    return priced.select("draw", *REQUEST_COLUMNS, "resale_price")
+
+
+def priced_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap draws of latest-month sales as requests with a simulated observed price."""
+    return priced_requests_of(tables.sale_features(spark, data_dir), forecasting.saved_model(spark, data_dir))
+
+
 def score_latest_sales_with_lag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag model's prediction for each scoring request (NULL for incomplete features)."""
     model = forecasting.saved_model(spark, data_dir)

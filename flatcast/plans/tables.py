@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatcast.functions.parsing import MISSING_TOKENS
 from flatcast.operators import cleaning, enrich, panel
+from flatcast.session import materialize
 from flatcast.sources.batches import read_table_batches, union_batches
 
 
@@ -28,7 +29,9 @@ def sale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def town_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.monthly_panel(sale_features(spark, data_dir))
+    """The town-by-month panel, materialized once: it is small (towns x months)
+    and most analyses read it in several branches."""
+    return materialize(panel.monthly_panel(sale_features(spark, data_dir)))
 
 
 def town_codes(spark: SparkSession, data_dir: str) -> DataFrame:

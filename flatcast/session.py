@@ -88,3 +88,14 @@ def fresh_run_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
     """A new, unique folder for one run (stream logs, reports)."""
     return dataset_folder(spark, data_dir, "runs", f"{kind}-{uuid.uuid4().hex[:12]}")
 
+
+
+def materialize(df):
+    """Write a small intermediate result to the shared checkpoint folder.
+
+    Used for aggregates that several branches of one plan read (such as the
+    town-by-month panel): the large scan behind them runs once, the lineage
+    is cut, and a lost executor recomputes nothing upstream.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -19,6 +19,9 @@ MISSING_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA
 # A decimal number: optional sign, digits with an optional fraction or a
 # fraction alone, optional exponent.  ASCII digits only.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# White space removed around numbers and months: blank, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
 YEAR_MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}$"
 YEAR_MONTH_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -35,7 +38,7 @@ def missing_to_null(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove surrounding white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_month(c: Column | str) -> Column:

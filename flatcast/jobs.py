@@ -30,6 +30,7 @@ from flatcast.operators.requests import encode_messages
 from flatcast.operators.scenarios import generate_scenarios, latest_month_start
 from flatcast.plans import forecasting, price, requests
 from flatcast.plans.scenarios import price_scenarios
+from flatcast.session import spread_narrow
 from flatcast.sources import sinks, topic
 from flatcast.sources.batches import read_batches, union_batches
 from flatcast.streaming import scoring
@@ -42,7 +43,7 @@ def ingest_job(spark: SparkSession, inputs: Sequence[str], output: str) -> DataF
     range partitioning behind the sort can split a large month over many
     tasks instead of sending each month to one.
     """
-    cleaned = cleaning.clean_sales(union_batches(read_batches(spark, inputs)))
+    cleaned = cleaning.clean_sales(spread_narrow(union_batches(read_batches(spark, inputs))))
     ordered = cleaned.orderBy("month", F.xxhash64(*cleaned.columns))
     sinks.write_parquet(ordered, output.rstrip("/") + "/parquet")
     sinks.write_csv(ordered, output.rstrip("/") + "/csv")

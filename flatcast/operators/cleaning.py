@@ -72,9 +72,23 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = REQUIRED_FIELD
     return df.dropna(how="any", subset=list(subset) if subset else None)
 
 
+def keep_complete(typed: DataFrame, subset: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
+    """Like :func:`drop_incomplete`, but each parsed value is computed once.
+
+    A plain filter on parsed columns is pushed below the parsing projection
+    and re-parses the fields it tests; here the parsed row is packed into a
+    struct and emitted only when complete, which the optimizer cannot move.
+    """
+    packed = typed.select(F.struct(*[F.col(c) for c in typed.columns]).alias("_row"))
+    complete = F.lit(True)
+    for c in subset:
+        complete = complete & F.col("_row").getField(c).isNotNull()
+    return packed.select(F.inline(F.when(complete, F.array(F.col("_row")))))
+
+
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Raw stacked batches to the typed sales table (repeats stay)."""
-    return drop_incomplete(typed_sales(drop_optional(raw)))
+    return keep_complete(typed_sales(drop_optional(raw)))
 
 
 def incomplete_counts(raw: DataFrame) -> DataFrame:

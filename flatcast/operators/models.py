@@ -25,6 +25,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatcast.session import spread_narrow
+
 PRICE_CATEGORIES = ["town", "flat_type", "flat_model"]
 PRICE_FEATURES = [
     "town_index", "flat_type_index", "flat_model_index", "floor_area_sqm", "floor_area_log",
@@ -69,8 +71,12 @@ def lag_pipeline(seed: int = 42, **params) -> Pipeline:
 
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fit with the training rows persisted, so the indexers and the boosting
-    rounds do not recompute the upstream plan."""
-    cached = train.persist()
+    rounds do not recompute the upstream plan.
+
+    Boosting runs one pass over the rows per tree level; rows arriving in
+    fewer partitions than there are cores are spread over all of them first.
+    """
+    cached = spread_narrow(train).persist()
     try:
         return pipeline.fit(cached)
     finally:

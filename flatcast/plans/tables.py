@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatcast.functions.parsing import MISSING_TOKENS
 from flatcast.operators import cleaning, enrich, panel
-from flatcast.session import materialize
+from flatcast.session import materialize, spread_narrow
 from flatcast.sources.batches import read_table_batches, union_batches
 
 
@@ -21,7 +21,8 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_sales(raw_sales(spark, data_dir))
+    """Raw batches parsed and filtered; the per-row parsing uses every core."""
+    return cleaning.clean_sales(spread_narrow(raw_sales(spark, data_dir)))
 
 
 def sale_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def sql_missing(col: str) -> str:
 
 
 def sql_stripped(col: str) -> str:
-    return f"regexp_replace({sql_missing(col)}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({sql_missing(col)}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 
 
 def sql_decimal(col: str) -> str:

@@ -99,3 +99,18 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_narrow(df):
+    """Spread rows round-robin over all cores when they sit in fewer partitions.
+
+    A scan of a few large row groups yields few partitions; costly per-row
+    work after it would leave most cores idle.  When the input is already
+    split at least as finely as the cluster is wide (any large table), this
+    returns it unchanged.  Round-robin placement cannot create a hot
+    partition, whatever the keys.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

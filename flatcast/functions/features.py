@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Flat age is measured against this calendar year, not the sale year.
-AGE_REFERENCE_YEAR = 2025
+AGE_AS_OF_YEAR = 2025
 # Floor-area category edges in square metres: below 70 small, below 100 medium.
 AREA_EDGES = (70.0, 100.0)
 # Two digit runs separated by at least one non-digit, e.g. "04 TO 06".
@@ -25,7 +25,7 @@ def calendar_month(month: Column | str) -> Column:
     return F.month(_col(month))
 
 
-def flat_age(lease_year: Column | str, as_of_year: int = AGE_REFERENCE_YEAR) -> Column:
+def flat_age(lease_year: Column | str, as_of_year: int = AGE_AS_OF_YEAR) -> Column:
     """Whole years from the lease start to ``as_of_year``; may be negative."""
     return (F.lit(as_of_year) - _col(lease_year)).cast("int")
 

@@ -69,7 +69,7 @@ def _text(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def verdict(parsed: Column) -> tuple[Column, Column, Column]:
+def classify(parsed: Column) -> tuple[Column, Column, Column]:
     """(accepted, reason, field) for a parsed message.
 
     reason is ``not_json``, else ``missing`` for the first absent or null

@@ -20,7 +20,7 @@ PRICE_INPUT_COLUMNS = [
 ]
 
 
-def derive_features(cleaned: DataFrame, as_of_year: int = fx.AGE_REFERENCE_YEAR) -> DataFrame:
+def derive_features(cleaned: DataFrame, as_of_year: int = fx.AGE_AS_OF_YEAR) -> DataFrame:
     """Cleaned sales plus calendar parts, age, storey bounds, area category and unit price."""
     df = normalize_types(cleaned)
     low = fx.storey_low("storey_range")

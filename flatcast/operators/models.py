@@ -69,14 +69,16 @@ def lag_pipeline(seed: int = 42, **params) -> Pipeline:
     return Pipeline(stages=[assembler, gbt])
 
 
-def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+def fit(pipeline: Pipeline, train: DataFrame, spread: bool = True) -> PipelineModel:
     """Fit with the training rows persisted, so the indexers and the boosting
     rounds do not recompute the upstream plan.
 
-    Boosting runs one pass over the rows per tree level; rows arriving in
-    fewer partitions than there are cores are spread over all of them first.
+    Boosting runs one pass over the rows per tree level; with ``spread``, rows
+    arriving in fewer partitions than there are cores are spread over all of
+    them first.  Small, aggregate-sized training sets are better left as they
+    are: there, per-task overhead outweighs the parallelism.
     """
-    cached = spread_narrow(train).persist()
+    cached = (spread_narrow(train) if spread else train).persist()
     try:
         return pipeline.fit(cached)
     finally:

@@ -18,7 +18,7 @@ from flatcast.streaming import scoring
 
 def validate_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject every message with a reason and the offending field."""
-    run = fresh_run_folder(spark, data_dir, "verdicts")
+    run = fresh_run_folder(spark, data_dir, "checks")
     stream = scoring.validate_events(read_topic_stream(spark, data_dir))
     return scoring.drain_to_parquet(stream, run + "/out", run + "/checkpoint")
 

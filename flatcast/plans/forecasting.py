@@ -58,7 +58,8 @@ def train_on(features: DataFrame, path: str, town_codes_path: str | None = None,
     see which code each town had even if new towns appear.
     """
     rows = lag_split_of(features)
-    model = models.fit(models.lag_pipeline(**params), rows.where(F.col("split") == "train"))
+    # The panel is bounded by towns x months, so its rows stay where they are.
+    model = models.fit(models.lag_pipeline(**params), rows.where(F.col("split") == "train"), spread=False)
     models.save_model(model, path)
     if town_codes_path:
         pn.alphabetical_codes(panel_of(features)).write.mode("overwrite").parquet(town_codes_path)

@@ -29,9 +29,10 @@ def sample_latest_sales(spark: SparkSession, data_dir: str, n: int | None = None
     """``n`` seeded draws with replacement from the latest month's sales.
 
     By default ``n`` is the number of latest-month sales (a bootstrap
-    resample of the same size).
+    resample of the same size).  The month's rows are materialized once,
+    since they are counted and then sampled.
     """
-    latest = latest_sales(spark, data_dir)
+    latest = materialize(latest_sales(spark, data_dir))
     size = n if n is not None else latest.count()
     return sample_with_replacement(latest, size, seed)
 
@@ -43,8 +44,11 @@ def default_as_of(spark: SparkSession, data_dir: str) -> Column:
 
 def requests(spark: SparkSession, data_dir: str, as_of: Column | str | datetime.date | None = None) -> DataFrame:
     panel = tables.town_panel(spark, data_dir)
-    day = as_of if as_of is not None else default_as_of(spark, data_dir)
-    return scoring_requests(latest_sales(spark, data_dir), pn.latest_lags(panel), pn.alphabetical_codes(panel), day)
+    newest = panel.select(F.max("year_month")).scalar()
+    day = as_of if as_of is not None else F.add_months(newest, 1)
+    latest = profiles.latest_month_rows(tables.sale_features(spark, data_dir), latest=newest)
+    return scoring_requests(latest.select(*LATEST_MONTH_COLUMNS), pn.latest_lags(panel),
+                            pn.alphabetical_codes(panel), day)
 
 
 def latest_sale_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +85,8 @@ def priced_requests_of(features: DataFrame, model, n: int | None = None, seed: i
     noise is keyed by the draw number, so it survives retries.
     """
     panel = materialize(pn.monthly_panel(features))
-    latest = profiles.latest_month_rows(features).select(*LATEST_MONTH_COLUMNS)
+    newest = panel.select(F.max("year_month")).scalar()
+    latest = materialize(profiles.latest_month_rows(features, latest=newest).select(*LATEST_MONTH_COLUMNS))
     size = n if n is not None else latest.count()
     drawn = sample_with_replacement(latest, size, seed)
     day = as_of if as_of is not None else latest_month_start(features)

@@ -28,12 +28,18 @@ def read_topic(spark: SparkSession, data_dir: str, table: str = TOPIC_TABLE) ->
 
 
 def read_topic_stream(spark: SparkSession, data_dir: str, table: str = TOPIC_TABLE,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic table ``<data_dir>/<table>.parquet`` as a file stream."""
+                      max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
+    """The topic table ``<data_dir>/<table>.parquet`` as a file stream.
+
+    A topic table is often one large file, read by one task; with ``spread``
+    each micro-batch is dealt round-robin over the cluster's cores before the
+    per-message parsing.
+    """
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    stream = reader.parquet(data_dir.rstrip("/"))
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
 
 
 def read_topic_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

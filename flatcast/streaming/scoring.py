@@ -30,27 +30,27 @@ LOG_SCHEMA = T.StructType(
 REJECT_COLUMNS = ["partition", "offset", "reason", "field"]
 
 
-def with_verdicts(topic: DataFrame) -> DataFrame:
+def with_checks(topic: DataFrame) -> DataFrame:
     """Topic rows plus ``_msg`` (parsed message) and accepted / reason / field."""
     parsed = topic.select("*", msg.parse_message(F.col("value")).alias("_msg"))
-    accepted, reason, field = msg.verdict(F.col("_msg"))
+    accepted, reason, field = msg.classify(F.col("_msg"))
     return parsed.select("*", accepted.alias("accepted"), reason.alias("reason"), field.alias("field"))
 
 
 def validate_events(topic: DataFrame) -> DataFrame:
-    """One verdict per message: partition, offset, accepted, reason, field."""
-    return with_verdicts(topic).select("partition", "offset", "accepted", "reason", "field")
+    """One check result per message: partition, offset, accepted, reason, field."""
+    return with_checks(topic).select("partition", "offset", "accepted", "reason", "field")
 
 
 def decode_events(topic: DataFrame) -> DataFrame:
     """Accepted messages as typed fields, with their position and append time."""
-    checked = with_verdicts(topic).where(F.col("accepted"))
+    checked = with_checks(topic).where(F.col("accepted"))
     return checked.select("partition", "offset", F.col("timestamp").alias("append_time"),
                           *msg.decoded_fields(F.col("_msg")))
 
 
 def rejected_events(topic: DataFrame) -> DataFrame:
-    return with_verdicts(topic).where(~F.col("accepted")).select(*REJECT_COLUMNS)
+    return with_checks(topic).where(~F.col("accepted")).select(*REJECT_COLUMNS)
 
 
 def score_events(topic: DataFrame, scorer: Scorer) -> DataFrame:

@@ -23,7 +23,7 @@ def _is_number(v):
     return isinstance(v, (int, float)) and not isinstance(v, bool) and math.isfinite(v)
 
 
-def reference_verdict(value):
+def plain_python_check(value):
     """(accepted, reason, field, decoded) for one message body, by plain Python."""
     if value is None:
         return False, "not_json", None, None
@@ -51,14 +51,14 @@ def _topic_rows(data_dir):
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_verdicts_match_plain_python(spark, request, which):
+def test_checks_match_plain_python(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = {(r.partition, r.offset): (r.accepted, r.reason, r.field)
            for r in scoring.validate_events(read_topic(spark, data_dir)).collect()}
     rows = _topic_rows(data_dir)
     assert len(got) == len(rows)
     for r in rows:
-        expected = reference_verdict(r["value"])[:3]
+        expected = plain_python_check(r["value"])[:3]
         assert got[(r["partition"], r["offset"])] == expected, (r["value"], expected)
 
 
@@ -66,7 +66,7 @@ def test_decoded_fields_match_plain_python(spark, odd_dir):
     got = {(r.partition, r.offset): r.asDict() for r in scoring.decode_events(read_topic(spark, odd_dir)).collect()}
     expected = {}
     for r in _topic_rows(odd_dir):
-        ok, _, _, decoded = reference_verdict(r["value"])
+        ok, _, _, decoded = plain_python_check(r["value"])
         if ok:
             expected[(r["partition"], r["offset"])] = decoded
     assert set(got) == set(expected)
@@ -131,7 +131,7 @@ def test_stream_log_equals_batch_and_survives_restart(spark, sf_small, scratch_d
     assert 0 < first < log.count()
     assert log.exceptAll(batch).count() == 0 and batch.exceptAll(log).count() == 0
     rejects = scoring.read_rejects(spark, run + "/rejects")
-    n_rejected = sum(1 for r in rows if not reference_verdict(r["value"])[0])
+    n_rejected = sum(1 for r in rows if not plain_python_check(r["value"])[0])
     assert rejects.count() == n_rejected
 
 
@@ -139,7 +139,7 @@ def test_weighted_log_values(spark, sf_small):
     log = events.score_event_stream_weighted_lags(spark, sf_small)
     expected = []
     for r in _topic_rows(sf_small):
-        ok, _, _, d = reference_verdict(r["value"])
+        ok, _, _, d = plain_python_check(r["value"])
         if ok:
             expected.append(0.5 * d["lag_1"] + 0.25 * d["lag_2"] + 0.25 * d["lag_3"])
     got = sorted(r.predicted_resale_price for r in log.select("predicted_resale_price").collect())

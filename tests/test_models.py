@@ -17,7 +17,9 @@ SMALL = {"maxIter": 8, "maxDepth": 5}
 
 @pytest.fixture(scope="module")
 def features(spark, sf_small):
-    return tables.sale_features(spark, sf_small).persist()
+    cached = tables.sale_features(spark, sf_small).persist()
+    yield cached
+    cached.unpersist()
 
 
 @pytest.fixture(scope="module")

@@ -111,6 +111,12 @@ def latest_per_series(panel: DataFrame, n: int = MIN_HISTORY, key: str = "town",
     return panel.select("*", F.row_number().over(w).alias("rn")).where(F.col("rn") <= n)
 
 
+def require_history(panel: DataFrame, key: str = "town", n: int = MIN_HISTORY) -> DataFrame:
+    """Keep only the series with at least ``n`` rows (a count per series window)."""
+    counted = panel.select("*", F.count(F.lit(1)).over(Window.partitionBy(key)).alias("_rows"))
+    return counted.where(F.col("_rows") >= n).drop("_rows")
+
+
 def history_lengths(panel: DataFrame, key: str = "town", order: str = "year_month",
                     min_history: int = MIN_HISTORY) -> DataFrame:
     return (panel.groupBy(key)

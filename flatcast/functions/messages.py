@@ -1,11 +1,20 @@
 """Validating and decoding scoring messages with built-in JSON functions.
 
-A message body should be one flat JSON object.  Each field is parsed as a
-``VARIANT`` so that its JSON type is known exactly: a required text field must
-be a JSON string, a required number a finite JSON number (``2025`` and
-``2025.0`` are fine; a bare ``NaN`` or the string ``"x"`` are not).  The
-parser accepts non-numeric tokens such as ``NaN`` so that they are reported
-as bad values rather than as unreadable messages.
+A message body should be one flat JSON object.  A required text field must be
+a JSON string; a required number must be a finite JSON number (``2025`` and
+``2025.0`` are fine; a bare ``NaN``, the string ``"x"`` or ``"12"`` are not).
+
+Three parses of the same text answer the three questions cheaply, all inside
+the JVM:
+
+* every field as text: is it present and non-null, and what text was sent;
+* the numeric fields as doubles: the JSON parser yields a double only for a
+  number token (a string, boolean or object fails that field alone), and
+  non-finite values are rejected afterwards;
+* the two text fields as VARIANT: was the token a JSON string.
+
+The parser accepts non-numeric tokens such as ``NaN`` so that they are
+reported as bad values rather than as unreadable messages.
 """
 
 from __future__ import annotations
@@ -22,75 +31,79 @@ REQUIRED_FIELDS = TEXT_FIELDS + NUMBER_FIELDS
 OPTIONAL_NUMBER = "resale_price"
 
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(f, T.VariantType(), True) for f in REQUIRED_FIELDS + [OPTIONAL_NUMBER]]
-    + [T.StructField(_CORRUPT, T.StringType(), True)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
-                  "allowNonNumericNumbers": "true"}
+_AS_TEXT = T.StructType([T.StructField(f, T.StringType(), True) for f in REQUIRED_FIELDS + [OPTIONAL_NUMBER]]
+                        + [T.StructField(_CORRUPT, T.StringType(), True)])
+_AS_NUMBER = T.StructType([T.StructField(f, T.DoubleType(), True) for f in NUMBER_FIELDS + [OPTIONAL_NUMBER]])
+_AS_VARIANT = T.StructType([T.StructField(f, T.VariantType(), True) for f in TEXT_FIELDS])
+_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 # First and last non-blank characters must be the braces of one object.
 _OBJECT_SHAPE = r"(?s)^\s*\{.*\}\s*$"
-_NUMBER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
-def parse_message(value: Column) -> Column:
-    """The message parsed to a struct of VARIANT fields; NULL when unreadable.
+class ParsedMessage:
+    """The three parses of a message, as columns of a DataFrame."""
 
-    Unreadable means: no value, bytes that are not UTF-8, or text that is not
-    exactly one JSON object.
-    """
-    text = value.cast("string")
-    readable = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & text.rlike(_OBJECT_SHAPE)
-    parsed = F.from_json(F.when(readable, text), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    return F.when(readable & parsed.isNotNull() & parsed.getField(_CORRUPT).isNull(), parsed)
+    def __init__(self, text: Column, number: Column, kind: Column):
+        self.text, self.number, self.kind = text, number, kind
 
+    def readable(self) -> Column:
+        return self.text.isNotNull() & self.text.getField(_CORRUPT).isNull()
 
-def _present(parsed: Column, field: str) -> Column:
-    v = parsed.getField(field)
-    return v.isNotNull() & ~F.is_variant_null(v)
 
+def parse_columns(value: Column) -> dict[str, Column]:
+    """The three parses of a message body, to be added as columns in one projection.
 
-def _is_number(v: Column) -> Column:
-    kind = F.schema_of_variant(v)
-    return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
+    Each is NULL when the body is unreadable: no value, bytes that are not
+    UTF-8, or text that is not exactly one JSON object.
+    """
+    text = value.cast("string")
+    readable = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & text.rlike(_OBJECT_SHAPE)
+    source = F.when(readable, text)
+    return {
+        "text": F.from_json(source, _AS_TEXT, {**_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}),
+        "number": F.from_json(source, _AS_NUMBER, _OPTIONS),
+        "kind": F.from_json(source, _AS_VARIANT, _OPTIONS),
+    }
 
 
-def _finite_number(v: Column) -> Column:
-    """The JSON number as a double when it is a finite number, else NULL.
+def _present(m: ParsedMessage, field: str) -> Column:
+    return m.text.getField(field).isNotNull()
 
-    The number goes through its exact decimal text, so the double is the
-    correctly rounded value of what was sent.
-    """
-    d = F.try_variant_get(v, "$", "string").try_cast("double")
-    ok = _is_number(v) & d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
-    return F.when(ok, d)
+
+def _finite(m: ParsedMessage, field: str) -> Column:
+    """The JSON number as a double when it is a finite number token, else NULL."""
+    d = m.number.getField(field)
+    return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
-def _text(v: Column) -> Column:
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+def _string(m: ParsedMessage, field: str) -> Column:
+    """The JSON string as sent, or NULL when the token is not a string."""
+    is_string = F.schema_of_variant(m.kind.getField(field)) == "STRING"
+    return F.when(is_string, m.text.getField(field))
 
 
-def classify(parsed: Column) -> tuple[Column, Column, Column]:
+def classify(m: ParsedMessage) -> tuple[Column, Column, Column]:
     """(accepted, reason, field) for a parsed message.
 
     reason is ``not_json``, else ``missing`` for the first absent or null
     required field, else ``bad_value`` for the first field of the wrong type,
     else NULL (accepted).
     """
-    missing = F.coalesce(*[F.when(~_present(parsed, f), F.lit(f)) for f in REQUIRED_FIELDS])
-    bad_checks = ([F.when(_text(parsed.getField(f)).isNull(), F.lit(f)) for f in TEXT_FIELDS]
-                  + [F.when(_finite_number(parsed.getField(f)).isNull(), F.lit(f)) for f in NUMBER_FIELDS])
-    bad = F.coalesce(*bad_checks)
-    reason = (F.when(parsed.isNull(), F.lit("not_json"))
+    missing = F.coalesce(*[F.when(~_present(m, f), F.lit(f)) for f in REQUIRED_FIELDS])
+    bad = F.coalesce(*([F.when(_string(m, f).isNull(), F.lit(f)) for f in TEXT_FIELDS]
+                       + [F.when(_finite(m, f).isNull(), F.lit(f)) for f in NUMBER_FIELDS]))
+    readable = m.readable()
+    reason = (F.when(~readable, F.lit("not_json"))
                .when(missing.isNotNull(), F.lit("missing"))
                .when(bad.isNotNull(), F.lit("bad_value")))
-    field = (F.when(parsed.isNull(), F.lit(None).cast("string"))
+    field = (F.when(~readable, F.lit(None).cast("string"))
               .when(missing.isNotNull(), missing)
               .otherwise(bad))
     return reason.isNull(), reason, field
 
 
-def decoded_fields(parsed: Column) -> list[Column]:
+def decoded_fields(m: ParsedMessage) -> list[Column]:
     """Typed fields of an accepted message: texts as sent, numbers as doubles."""
-    return ([_text(parsed.getField(f)).alias(f) for f in TEXT_FIELDS]
-            + [_finite_number(parsed.getField(f)).alias(f) for f in NUMBER_FIELDS]
-            + [_finite_number(parsed.getField(OPTIONAL_NUMBER)).alias(OPTIONAL_NUMBER)])
+    return ([_string(m, f).alias(f) for f in TEXT_FIELDS]
+            + [_finite(m, f).alias(f) for f in NUMBER_FIELDS]
+            + [_finite(m, OPTIONAL_NUMBER).alias(OPTIONAL_NUMBER)])

@@ -30,13 +30,28 @@ LOG_SCHEMA = T.StructType(
 REJECT_COLUMNS = ["partition", "offset", "reason", "field"]
 
 
+def _parsed() -> msg.ParsedMessage:
+    return msg.ParsedMessage(F.col("_text"), F.col("_number"), F.col("_kind"))
+
+
 def with_checks(topic: DataFrame) -> DataFrame:
-    """Topic rows plus ``_msg`` (parsed message) and accepted / reason / field."""
-    parsed = topic.select("*", msg.parse_message(F.col("value")).alias("_msg"))
-    accepted, reason, field = msg.classify(F.col("_msg"))
+    """Topic rows plus the three message parses and accepted / reason / field.
+
+    The parses are separate columns of one projection, so each runs once per
+    message however many checks read them.
+    """
+    parses = msg.parse_columns(F.col("value"))
+    parsed = topic.select("*", *[c.alias("_" + name) for name, c in parses.items()])
+    accepted, reason, field = msg.classify(_parsed())
     return parsed.select("*", accepted.alias("accepted"), reason.alias("reason"), field.alias("field"))
 
 
+def _emit_when(checked: DataFrame, condition, columns: list) -> DataFrame:
+    """Rows meeting ``condition``, built from ``columns``; a generator rather than
+    a filter, so the optimizer cannot push the test below the parsing."""
+    return checked.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def validate_events(topic: DataFrame) -> DataFrame:
     """One check result per message: partition, offset, accepted, reason, field."""
     return with_checks(topic).select("partition", "offset", "accepted", "reason", "field")
@@ -44,13 +59,13 @@ def validate_events(topic: DataFrame) -> DataFrame:
 
 def decode_events(topic: DataFrame) -> DataFrame:
     """Accepted messages as typed fields, with their position and append time."""
-    checked = with_checks(topic).where(F.col("accepted"))
-    return checked.select("partition", "offset", F.col("timestamp").alias("append_time"),
-                          *msg.decoded_fields(F.col("_msg")))
+    return _emit_when(with_checks(topic), F.col("accepted"),
+                      [F.col("partition"), F.col("offset"), F.col("timestamp").alias("append_time"),
+                       *msg.decoded_fields(_parsed())])
 
 
 def rejected_events(topic: DataFrame) -> DataFrame:
-    return with_checks(topic).where(~F.col("accepted")).select(*REJECT_COLUMNS)
+    return _emit_when(with_checks(topic), ~F.col("accepted"), [F.col(c) for c in REJECT_COLUMNS])
 
 
 def score_events(topic: DataFrame, scorer: Scorer) -> DataFrame:

@@ -96,3 +96,19 @@ def test_lag_model_holdout_and_forecast(features, tmp_path_factory):
     checked = per_town.join(start, "town")
     assert checked.count() == start.count()
     assert checked.where((F.col("n") != 24) | (F.col("first") != F.add_months("last_month", 1))).count() == 0
+
+
+def test_category_codes_follow_training_frequency(spark, features):
+    from flatcast.operators import profiles
+    train = price.split_features(features).where(F.col("split") == "train")
+    fitted = models.price_pipeline(maxIter=1, maxDepth=1).getStages()[0].fit(train)
+    expected = (profiles.frequency_codes(train, ["town"]).where(F.col("value").isNotNull())
+                .orderBy("code").select("value").collect())
+    assert list(fitted.labels) == [r.value for r in expected]
+
+
+def test_stream_job_needs_a_model(spark, sf_small, tmp_path):
+    from flatcast import jobs
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_scoring_job(spark, str(tmp_path / "missing"), str(tmp_path / "log"), str(tmp_path / "rej"),
+                                str(tmp_path / "chk"), source_dir=sf_small)

@@ -82,7 +82,7 @@ def test_split_ignores_partitioning(features):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_lag_model_holdout_and_forecast(features, tmp_path_factory):
+def test_lag_model_holdout_and_forecast(spark, features, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("lag") / "model")
     model = forecasting.train_on(features, path, **SMALL)
     split = forecasting.lag_split_of(features)
@@ -96,6 +96,13 @@ def test_lag_model_holdout_and_forecast(features, tmp_path_factory):
     checked = per_town.join(start, "town")
     assert checked.count() == start.count()
     assert checked.where((F.col("n") != 24) | (F.col("first") != F.add_months("last_month", 1))).count() == 0
+    # Made-up requests: one complete, one with an unknown price per square metre.
+    reqs = spark.createDataFrame(
+        [(1.0e5, 1.1e5, 1.2e5, 90.0, 30.0, 5.0, 5000.0, 7, 2025, 1), (1.0e5, 1.1e5, 1.2e5, 90.0, 30.0, 5.0, None, 7, 2025, 1)],
+        "lag_1 double, lag_2 double, lag_3 double, floor_area_sqm double, flat_age double, storey_median double, "
+        "psm double, month_num int, year int, town_index int")
+    scored = [r.prediction for r in forecasting.scorer(model)(reqs).collect()]
+    assert scored[0] is not None and scored[1] is None
 
 
 def test_category_codes_follow_training_frequency(spark, features):

@@ -67,6 +67,12 @@ def typed_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def project_columns(df: DataFrame, cols: Sequence[str], rename: dict[str, str] | None = None) -> DataFrame:
+    """Select ``cols`` in that order, renaming those named in ``rename``."""
+    rename = rename or {}
+    return df.select(*[F.col(c).alias(rename.get(c, c)) for c in cols])
+
+
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = REQUIRED_FIELDS) -> DataFrame:
     """Drop rows with a NULL in any of ``subset`` (any column when None)."""
     return df.dropna(how="any", subset=list(subset) if subset else None)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.operators import forecast, models
+from flatcast.operators.cleaning import project_columns
 from flatcast.operators import panel as pn
 from flatcast.operators.metrics import regression_metrics
 from flatcast.plans import series, tables
@@ -69,7 +70,8 @@ def train_on(features: DataFrame, path: str, town_codes_path: str | None = None,
 def holdout_of(model: PipelineModel, features: DataFrame) -> DataFrame:
     """(Actual, Predicted) over the test side of the ordered split."""
     test = lag_split_of(features).where(F.col("split") == "test")
-    return scorer(model)(test).select(F.col("resale_price").alias("Actual"), F.col("prediction").alias("Predicted"))
+    return project_columns(scorer(model)(test), ["resale_price", "prediction"],
+                           {"resale_price": "Actual", "prediction": "Predicted"})
 
 
 def holdout_metrics(pairs: DataFrame) -> DataFrame:

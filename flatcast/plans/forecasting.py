@@ -23,7 +23,7 @@ from flatcast.operators.metrics import regression_metrics
 from flatcast.plans import series, tables
 from flatcast.plans.series import NEWEST_SQL, START_STATE_SQL
 from flatcast.plans.tables import CODES_SQL, PANEL_CTES, with_ctes
-from flatcast.session import dataset_folder, materialize
+from flatcast.session import BUILD_LOCK, dataset_folder, materialize
 
 HORIZON = 24
 
@@ -92,10 +92,11 @@ def train_model(spark: SparkSession, data_dir: str, path: str | None = None, **p
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved lag model of this data location, trained first if absent."""
-    try:
-        return models.load_model_cached(model_path(spark, data_dir))
-    except FileNotFoundError:
-        return train_model(spark, data_dir)
+    with BUILD_LOCK:
+        try:
+            return models.load_model_cached(model_path(spark, data_dir))
+        except FileNotFoundError:
+            return train_model(spark, data_dir)
 
 
 def scorer(model: PipelineModel):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatcast.functions.parsing import MISSING_TOKENS
 from flatcast.operators import cleaning, enrich, panel
-from flatcast.session import dataset_folder, materialize, spread_narrow
+from flatcast.session import BUILD_LOCK, dataset_folder, materialize, spread_narrow
 from flatcast.sources.batches import read_table_batches, union_batches
 
 
@@ -39,11 +39,12 @@ def sale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sc = spark.sparkContext
     key = (sc.applicationId, data_dir.rstrip("/"))
-    path = _FEATURE_TABLES.get(key)
-    if path is None:
-        path = dataset_folder(spark, data_dir, "features", sc.applicationId)
-        enrich.derive_features(parse_sales(spark, data_dir)).write.mode("overwrite").parquet(path)
-        _FEATURE_TABLES[key] = path
+    with BUILD_LOCK:
+        path = _FEATURE_TABLES.get(key)
+        if path is None:
+            path = dataset_folder(spark, data_dir, "features", sc.applicationId)
+            enrich.derive_features(parse_sales(spark, data_dir)).write.mode("overwrite").parquet(path)
+            _FEATURE_TABLES[key] = path
     return spark.read.parquet(path)
 
 

@@ -11,12 +11,17 @@ from __future__ import annotations
 
 import hashlib
 import re
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "flatcast.workspace"
 
+# Serializes building shared artifacts (feature tables, models) so that
+# analyses called from several threads of one application build each once.
+BUILD_LOCK = threading.RLock()
+
 
 def build_session(app_name: str = "flatcast", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:

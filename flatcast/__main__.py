@@ -11,6 +11,8 @@ from flatcast.session import build_session
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="flatcast")
     p.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
+    p.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                   help="Spark setting, e.g. spark.driver.memory=8g; repeatable")
     sub = p.add_subparsers(dest="job", required=True)
 
     s = sub.add_parser("ingest", help="clean raw batches")
@@ -68,7 +70,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = build_session(f"flatcast-{args.job}", args.master)
+    settings = dict(item.split("=", 1) for item in args.conf)
+    spark = build_session(f"flatcast-{args.job}", args.master, settings)
     if args.job == "ingest":
         jobs.ingest_job(spark, args.input, args.output)
     elif args.job == "features":

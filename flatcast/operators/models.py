@@ -25,7 +25,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatcast.session import spread_narrow
+from flatcast.session import materialize, spread_narrow
 
 PRICE_CATEGORIES = ["town", "flat_type", "flat_model"]
 PRICE_FEATURES = [
@@ -70,19 +70,18 @@ def lag_pipeline(seed: int = 42, **params) -> Pipeline:
 
 
 def fit(pipeline: Pipeline, train: DataFrame, spread: bool = True) -> PipelineModel:
-    """Fit with the training rows persisted, so the indexers and the boosting
-    rounds do not recompute the upstream plan.
-
-    Boosting runs one pass over the rows per tree level; with ``spread``, rows
-    arriving in fewer partitions than there are cores are spread over all of
-    them first.  Small, aggregate-sized training sets are better left as they
-    are: there, per-task overhead outweighs the parallelism.
+    """Fit on training rows written once to the shared checkpoint folder.
+
+    Boosting reads its input several times (bin boundaries, instance
+    extraction, one pass per tree level over cached bins).  Materializing the
+    rows first means the upstream plan (scans, windows, shuffles) runs once,
+    and a lost executor re-reads the checkpoint instead of recomputing it.
+    With ``spread``, rows arriving in fewer partitions than there are cores
+    are spread over all of them first; small, aggregate-sized training sets
+    are better left as they are, as per-task overhead outweighs parallelism.
     """
-    cached = (spread_narrow(train) if spread else train).persist()
-    try:
-        return pipeline.fit(cached)
-    finally:
-        cached.unpersist()
+    rows = materialize(spread_narrow(train) if spread else train)
+    return pipeline.fit(rows)
 
 
 # Models loaded or saved by this application, by location: reloading a

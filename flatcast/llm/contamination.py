@@ -104,13 +104,13 @@ def scan_texts(part: pa.RecordBatch, bench: BenchmarkWords) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([found.get(n, c) for n, c in zip(part.schema.names, part.columns)], part.schema.names)
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_mb: int = 4) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = 4 << 20) -> DataFrame:
     """Add to each document what it shares with benchmark items, word for word.
 
     docs needs text, benchmark item_id and text.  Words are runs of letters and digits, without
     case.  A match is `window` consecutive words of an item, or a whole shorter item; null and
     empty texts have no words and match nothing, and items without an id are left out.  Items are
-    broadcast in blocks of about `block_mb` MB of text.  Further blocks, if there are any, each
+    broadcast in blocks of about `block_bytes` of text.  Further blocks, if there are any, each
     take one more pass over a written copy, so a benchmark of any size fits.
 
     Adds n_words, n_hit (words inside matches), longest_match (words on end), hits (start and end
@@ -118,7 +118,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, b
     of these names are replaced.  Documents aren't shuffled.
     """
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, -(-total // (block_mb << 20)))
+    blocks = max(1, -(-total // block_bytes))
     benchmark = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     out = docs.drop(*FOUND).select("*", *(F.lit(0).cast("long").alias(c) for c in FOUND[:3]),
                                    F.array().cast("array<long>").alias("hits"), F.array().cast("array<string>").alias("items"))

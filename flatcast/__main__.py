@@ -16,7 +16,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="job", required=True)
 
     s = sub.add_parser("ingest", help="clean raw batches")
-    s.add_argument("--input", action="append", required=True, help="batch path; repeat per batch")
+    s.add_argument("--input", nargs="+", action="extend", required=True, help="batch paths, of one header each")
     s.add_argument("--output", required=True)
 
     s = sub.add_parser("features", help="derive the feature table")
@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output", default=None)
     s.add_argument("--as-of", default=None)
     s.add_argument("--n", type=int, default=None)
+    s.add_argument("--unpriced", action="store_true", help="one request per latest sale, without a price")
     s.add_argument("--seed", type=int, default=42)
     s.add_argument("--kafka-servers", default=None)
     s.add_argument("--kafka-topic", default=None)
@@ -89,7 +90,7 @@ def main(argv: list[str] | None = None) -> None:
         jobs.forecast_job(spark, args.features, args.model, args.output, args.horizon)
     elif args.job == "requests":
         jobs.request_job(spark, args.features, args.model, args.output, args.as_of, args.n, args.seed,
-                         args.kafka_servers, args.kafka_topic)
+                         args.kafka_servers, args.kafka_topic, not args.unpriced)
     elif args.job == "score-stream":
         queries = jobs.stream_scoring_job(spark, args.model, args.log, args.rejects, args.checkpoint, args.source,
                                           args.kafka_servers, args.kafka_topic, args.interval, args.available_now)

@@ -26,8 +26,8 @@ def calendar_month(month: Column | str) -> Column:
 
 
 def flat_age(lease_year: Column | str, as_of_year: int = AGE_AS_OF_YEAR) -> Column:
-    """Whole years from the lease start to ``as_of_year``; may be negative."""
-    return (F.lit(as_of_year) - _col(lease_year)).cast("int")
+    """Whole years from the lease start to ``as_of_year``; may be negative.  NULL when out of range."""
+    return F.try_subtract(F.lit(as_of_year), _col(lease_year)).try_cast("int")
 
 
 def storey_low(storey_range: Column | str) -> Column:
@@ -90,7 +90,3 @@ def clamp(x: Column | str, low: float, high: float) -> Column:
     """Limit to ``[low, high]``; NULL stays NULL."""
     x = _col(x)
     return F.when(x.isNotNull(), F.greatest(F.lit(low), F.least(F.lit(high), x)))
-
-
-def round_half_even(x: Column | str, digits: int) -> Column:
-    return F.bround(_col(x), digits)

@@ -50,6 +50,19 @@ class ParsedMessage:
         return self.text.isNotNull() & self.text.getField(_CORRUPT).isNull()
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether the text is one JSON value and nothing else.
+
+    The parser stops at the end of the first value and ignores what follows.
+    As the only element of an array and the last field of an object, a value
+    can't be followed by anything without breaking one of the two.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), _OPTIONS)
+    field = T.StructType([T.StructField("m", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
+    held = F.from_json(F.concat(F.lit('{"m":'), text, F.lit("}")), field, {**_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT})
+    return (F.size(listed) == 1) & held[_CORRUPT].isNull() & held["m"].isNotNull()
+
+
 def parse_columns(value: Column) -> dict[str, Column]:
     """The three parses of a message body, to be added as columns in one projection.
 
@@ -57,8 +70,8 @@ def parse_columns(value: Column) -> dict[str, Column]:
     UTF-8, or text that is not exactly one JSON object.
     """
     text = value.cast("string")
-    readable = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & text.rlike(_OBJECT_SHAPE)
-    source = F.when(readable, text)
+    shaped = F.when(F.is_valid_utf8(text) & text.rlike(_OBJECT_SHAPE), text)
+    source = F.when(_is_one_value(shaped), shaped)
     return {
         "text": F.from_json(source, _AS_TEXT, {**_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}),
         "number": F.from_json(source, _AS_NUMBER, _OPTIONS),

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from flatcast.functions import messages as msg
 from flatcast.operators import cleaning, enrich, models
+from flatcast.operators.metrics import regression_metrics
 from flatcast.operators.requests import encode_messages
 from flatcast.operators.scenarios import generate_scenarios, latest_month_start
 from flatcast.plans import forecasting, price, requests
@@ -46,8 +47,9 @@ def ingest_job(spark: SparkSession, inputs: Sequence[str], output: str) -> DataF
     cleaned = cleaning.clean_sales(spread_narrow(union_batches(read_batches(spark, inputs))))
     ordered = cleaned.orderBy("month", F.xxhash64(*cleaned.columns))
     sinks.write_parquet(ordered, output.rstrip("/") + "/parquet")
-    sinks.write_csv(ordered, output.rstrip("/") + "/csv")
-    return spark.read.parquet(output.rstrip("/") + "/parquet")
+    written = spark.read.parquet(output.rstrip("/") + "/parquet")
+    sinks.write_csv(written.orderBy("month", F.xxhash64(*written.columns)), output.rstrip("/") + "/csv")
+    return written
 
 
 def feature_job(spark: SparkSession, cleaned_path: str, output: str) -> DataFrame:
@@ -74,10 +76,7 @@ def model_check_job(spark: SparkSession, features_path: str, model_path: str, re
     pairs = price.holdout_pairs(model, spark.read.parquet(features_path)).persist()
     try:
         sinks.write_csv(pairs, report.rstrip("/") + "/holdout")
-        metrics = pairs.agg(
-            F.sqrt(F.avg((F.col("resale_price") - F.col("prediction")) ** 2)).alias("rmse"),
-            (F.lit(1.0) - F.sum((F.col("resale_price") - F.col("prediction")) ** 2)
-             / (F.var_pop("resale_price") * F.count(F.lit(1)))).alias("r2"))
+        metrics = regression_metrics(pairs).select("rmse", "r2")
         sinks.write_csv(metrics, report.rstrip("/") + "/metrics", single_file=True)
         return spark.read.option("header", True).option("inferSchema", True).csv(report.rstrip("/") + "/metrics")
     finally:
@@ -105,9 +104,9 @@ def scenario_job(spark: SparkSession, features_path: str, model_path: str, outpu
 
 def lag_training_job(spark: SparkSession, features_path: str, model_path: str, report: str, **params) -> DataFrame:
     """Train and save the lag model; write holdout pairs and four error metrics."""
-    features = spark.read.parquet(features_path)
-    model = forecasting.train_on(features, model_path, model_path.rstrip("/") + "_town_codes", **params)
-    pairs = forecasting.holdout_of(model, features).persist()
+    rows = forecasting.lag_split_of(spark.read.parquet(features_path))
+    model = forecasting.train_on(rows, model_path, **params)
+    pairs = forecasting.holdout_of(model, rows).persist()
     try:
         metrics = forecasting.holdout_metrics(pairs)
         sinks.write_csv(metrics, report.rstrip("/") + "/metrics", single_file=True)
@@ -127,16 +126,21 @@ def forecast_job(spark: SparkSession, features_path: str, model_path: str, outpu
 
 def request_job(spark: SparkSession, features_path: str, model_path: str, output: str | None = None,
                 as_of: str | datetime.date | None = None, n: int | None = None, seed: int = 42,
-                kafka_servers: str | None = None, kafka_topic: str | None = None) -> DataFrame:
-    """Publish priced scoring requests drawn from the latest month's sales.
+                kafka_servers: str | None = None, kafka_topic: str | None = None, priced: bool = True) -> DataFrame:
+    """Publish scoring requests made from the latest month's sales.
+
+    Without ``priced``, each sale becomes one request, without a price.  With it:
 
     Each of ``n`` seeded draws (default: one per latest-month sale) becomes a
     request; its ``resale_price`` is the lag model's prediction with 5%
     seeded noise.  Messages go to a Kafka topic or to text files.
     """
-    model = models.load_model(model_path)
-    priced = requests.priced_requests_of(spark.read.parquet(features_path), model, n, seed, as_of)
-    messages = encode_messages(priced, msg.REQUIRED_FIELDS + [msg.OPTIONAL_NUMBER])
+    features = spark.read.parquet(features_path)
+    if priced:
+        sales = requests.priced_requests_of(features, models.load_model(model_path), n, seed, as_of)
+        messages = encode_messages(sales, msg.REQUIRED_FIELDS + [msg.OPTIONAL_NUMBER])
+    else:
+        messages = encode_messages(requests.requests_of(features, as_of), msg.REQUIRED_FIELDS)
     if kafka_servers and kafka_topic:
         topic.publish_to_kafka(messages, kafka_servers, kafka_topic)
     elif output:

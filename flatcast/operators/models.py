@@ -99,11 +99,12 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved model; a missing model is an error."""
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved model at {path}") from exc
+    """Load a saved model.  A missing one is a FileNotFoundError; any other fault is raised as it is."""
+    spark = SparkSession.active()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        raise FileNotFoundError(f"no saved model at {path}")
+    return PipelineModel.load(path)
 
 
 def load_model_cached(path: str) -> PipelineModel:

@@ -8,9 +8,10 @@ location's work folder, then reads the committed output back as a table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatcast.operators import forecast
-from flatcast.plans import forecasting
+from flatcast.plans import forecasting, tables
 from flatcast.session import fresh_run_folder
 from flatcast.sources.topic import read_topic_stream
 from flatcast.streaming import scoring
@@ -30,6 +31,30 @@ def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.drain_to_parquet(stream, run + "/out", run + "/checkpoint")
 
 
+def check_message_town_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each town and code that accepted messages carry, against the code the lag model knows the town by.
+
+    Messages whose code differs get the prediction of another town.
+    """
+    sent = decode_event_messages(spark, data_dir).groupBy("town", (F.col("town_index") + 0.0).alias("town_index")).agg(F.count("*").alias("messages"))
+    known = tables.town_codes(spark, data_dir).select("town", F.col("town_index").cast("int").alias("model_index"))
+    return sent.join(known, "town", "left").select(
+        "town", "town_index", "messages", "model_index", F.coalesce(F.col("town_index") == F.col("model_index"), F.lit(False)).alias("matches"))
+
+
+def prediction_accuracy(log: DataFrame) -> DataFrame:
+    """Errors of logged predictions against the prices sent with the messages, per date and town as sent."""
+    price, error = F.col("resale_price"), F.col("predicted_resale_price") - F.col("resale_price")
+    return log.groupBy("timestamp", "town").agg(
+        F.count("*").alias("messages"), F.count("resale_price").alias("priced"), F.avg(price).alias("mean_price"), F.avg(error).alias("mean_error"),
+        F.avg(F.abs(error)).alias("mae"), (F.avg(F.abs(F.try_divide(error, price))) * 100).alias("mape"))
+
+
+def stream_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the lag model's streamed predictions match the prices sent, per date and town."""
+    return prediction_accuracy(score_event_stream(spark, data_dir))
+
+
 def run_scoring(spark: SparkSession, data_dir: str, scorer, kind: str) -> DataFrame:
     run = fresh_run_folder(spark, data_dir, kind)
     queries = scoring.start_scoring(read_topic_stream(spark, data_dir), scorer, run + "/log", run + "/rejects",

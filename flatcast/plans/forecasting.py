@@ -23,17 +23,13 @@ from flatcast.operators.metrics import regression_metrics
 from flatcast.plans import series, tables
 from flatcast.plans.series import NEWEST_SQL, START_STATE_SQL
 from flatcast.plans.tables import CODES_SQL, PANEL_CTES, with_ctes
-from flatcast.session import BUILD_LOCK, dataset_folder, materialize
+from flatcast.session import BUILD_LOCK, materialize, model_folder
 
 HORIZON = 24
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    return dataset_folder(spark, data_dir, "models", "lag", "pipeline")
-
-
-def codes_path(spark: SparkSession, data_dir: str) -> str:
-    return dataset_folder(spark, data_dir, "models", "lag", "town_codes")
+    return model_folder(spark, data_dir, "lag")
 
 
 def panel_of(features: DataFrame) -> DataFrame:
@@ -42,9 +38,9 @@ def panel_of(features: DataFrame) -> DataFrame:
 
 
 def lag_split_of(features: DataFrame) -> DataFrame:
-    """Lag training rows of a feature table with their ordered ``split`` side."""
+    """Lag training rows of a feature table with their ordered ``split`` side, written once."""
     panel = panel_of(features)
-    return pn.ordered_split(pn.lag_training_set(panel, pn.alphabetical_codes(panel)))
+    return materialize(pn.ordered_split(pn.lag_training_set(panel, pn.alphabetical_codes(panel))))
 
 
 def start_state_of(features: DataFrame) -> DataFrame:
@@ -52,24 +48,22 @@ def start_state_of(features: DataFrame) -> DataFrame:
     return pn.forecast_start_state(panel, pn.alphabetical_codes(panel))
 
 
-def train_on(features: DataFrame, path: str, town_codes_path: str | None = None, **params) -> PipelineModel:
-    """Fit the lag model on the train side of the ordered split and save it.
+def train_on(rows: DataFrame, path: str, **params) -> PipelineModel:
+    """Fit the lag model on the train side of the split rows and save it.
 
     The town codes it was trained with are saved beside it, so later runs can
     see which code each town had even if new towns appear.
     """
-    rows = lag_split_of(features)
     # The panel is bounded by towns x months, so its rows stay where they are.
     model = models.fit(models.lag_pipeline(**params), rows.where(F.col("split") == "train"), spread=False)
     models.save_model(model, path)
-    if town_codes_path:
-        pn.alphabetical_codes(panel_of(features)).write.mode("overwrite").parquet(town_codes_path)
+    rows.select("town", "town_index").distinct().write.mode("overwrite").parquet(path.rstrip("/") + "_town_codes")
     return model
 
 
-def holdout_of(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """(Actual, Predicted) over the test side of the ordered split."""
-    test = lag_split_of(features).where(F.col("split") == "test")
+def holdout_of(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """(Actual, Predicted) over the test side of the split rows."""
+    test = rows.where(F.col("split") == "test")
     return project_columns(scorer(model)(test), ["resale_price", "prediction"],
                            {"resale_price": "Actual", "prediction": "Predicted"})
 
@@ -86,8 +80,20 @@ def forecast_of(model: PipelineModel, features: DataFrame, horizon: int = HORIZO
 
 
 def train_model(spark: SparkSession, data_dir: str, path: str | None = None, **params) -> PipelineModel:
-    return train_on(tables.sale_features(spark, data_dir), path or model_path(spark, data_dir),
-                    codes_path(spark, data_dir), **params)
+    return train_on(lag_split_of(tables.sale_features(spark, data_dir)), path or model_path(spark, data_dir), **params)
+
+
+def training_report(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """One row: the sizes of both sides of the split, and the model's errors on the test side."""
+    sizes = rows.agg(F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"))
+    errors = regression_metrics(holdout_of(model, rows), "Actual", "Predicted")
+    return sizes.join(F.broadcast(errors), F.lit(True)).select("n_train", "n_test", "rmse", "mae", "r2", "mape")
+
+
+def train_lag_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the lag model; report split sizes and holdout errors."""
+    rows = lag_split_of(tables.sale_features(spark, data_dir))
+    return training_report(rows, train_on(rows, model_path(spark, data_dir)))
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -107,7 +113,7 @@ def scorer(model: PipelineModel):
 
 
 def lag_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_of(saved_model(spark, data_dir), tables.sale_features(spark, data_dir))
+    return holdout_of(saved_model(spark, data_dir), lag_split_of(tables.sale_features(spark, data_dir)))
 
 
 def lag_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,20 +37,20 @@ def sample_latest_sales(spark: SparkSession, data_dir: str, n: int | None = None
     return sample_with_replacement(latest, size, seed)
 
 
-def default_as_of(spark: SparkSession, data_dir: str) -> Column:
-    """Day 1 of the month after the latest sale month."""
-    return latest_month_start(tables.sale_features(spark, data_dir))
-
-
-def requests(spark: SparkSession, data_dir: str, as_of: Column | str | datetime.date | None = None) -> DataFrame:
-    panel = tables.town_panel(spark, data_dir)
+def requests_of(features: DataFrame, as_of: Column | str | datetime.date | None = None) -> DataFrame:
+    """One request per latest-month sale of a feature table, by default as of day 1 of the next month."""
+    panel = materialize(pn.monthly_panel(features))
     newest = panel.select(F.max("year_month")).scalar()
     day = as_of if as_of is not None else F.add_months(newest, 1)
-    latest = profiles.latest_month_rows(tables.sale_features(spark, data_dir), latest=newest)
+    latest = profiles.latest_month_rows(features, latest=newest)
     return scoring_requests(latest.select(*LATEST_MONTH_COLUMNS), pn.latest_lags(panel),
                             pn.alphabetical_codes(panel), day)
 
 
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests_of(tables.sale_features(spark, data_dir))
+
+
 def latest_sale_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag-model requests for each latest-month sale of a town with lags, as of the next month."""
     return requests(spark, data_dir)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatcast.operators import cleaning, enrich, profiles
@@ -158,3 +160,29 @@ STOREY_MEDIAN_BOUNDS_SQL = with_ctes(*BASE_CTES, select="""
 SELECT CAST(trunc(min(storey_median)) AS INTEGER) AS min_storey,
        CAST(trunc(max(storey_median)) AS INTEGER) AS max_storey
 FROM features""")
+
+
+def unify_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of a town, flat type and flat model with the usual spelling of its category.
+
+    Spellings are of one category when they differ only in the case of A to Z and in spaces.  The
+    usual one has the most sales; ties go to the first in binary order.
+    """
+    features = tables.sale_features(spark, data_dir).select("town", "flat_type", "flat_model")
+    counts = features.unpivot([], ["town", "flat_type", "flat_model"], "column", "value").where("value is not null").groupBy("column", "value").agg(F.count("*").alias("rows"))
+    folded = F.translate(F.trim(F.regexp_replace("value", " +", " ")), string.ascii_uppercase, string.ascii_lowercase)
+    by_use = Window.partitionBy("column", folded).orderBy(F.desc("rows"), "value")
+    return counts.select("column", "value", "rows", F.first("value").over(by_use).alias("usual"))
+
+
+UNIFY_CATEGORY_SPELLINGS_SQL = with_ctes(*BASE_CTES, """counts AS (
+  SELECT "column", value, count(*) AS rows FROM (
+    SELECT 'town' AS "column", town AS value FROM features
+    UNION ALL SELECT 'flat_type', flat_type FROM features
+    UNION ALL SELECT 'flat_model', flat_model FROM features) WHERE value IS NOT NULL GROUP BY 1, 2
+)""", select="""
+SELECT "column", value, rows, first_value(value) OVER (
+  PARTITION BY "column", translate(trim(regexp_replace(value, ' +', ' ', 'g'), ' '),
+                                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+  ORDER BY rows DESC, value) AS usual
+FROM counts""")

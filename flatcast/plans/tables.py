@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatcast.functions.parsing import MISSING_TOKENS
 from flatcast.operators import cleaning, enrich, panel
-from flatcast.session import BUILD_LOCK, dataset_folder, materialize, spread_narrow
+from flatcast.session import materialize, spread_narrow
 from flatcast.sources.batches import read_table_batches, union_batches
 
 
@@ -25,27 +25,9 @@ def parse_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_sales(spread_narrow(raw_sales(spark, data_dir)))
 
 
-# Feature tables built by this application, by data location.
-_FEATURE_TABLES: dict[tuple[str, str], str] = {}
-
-
 def sale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of a data location, built once per application.
-
-    Parsing raw text is the costliest step of every analysis, so the first
-    request writes the derived table as Parquet to the location's work
-    folder and later ones read it back, column-pruned.  Raw batches are
-    assumed not to change while an application runs.
-    """
-    sc = spark.sparkContext
-    key = (sc.applicationId, data_dir.rstrip("/"))
-    with BUILD_LOCK:
-        path = _FEATURE_TABLES.get(key)
-        if path is None:
-            path = dataset_folder(spark, data_dir, "features", sc.applicationId)
-            enrich.derive_features(parse_sales(spark, data_dir)).write.mode("overwrite").parquet(path)
-            _FEATURE_TABLES[key] = path
-    return spark.read.parquet(path)
+    """The feature table of a data location, as a plan: reading one column parses only what that needs."""
+    return enrich.derive_features(parse_sales(spark, data_dir))
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import threading
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 WORKSPACE_CONF = "flatcast.workspace"
 
@@ -89,6 +90,18 @@ def dataset_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([workspace(spark), "datasets", dataset_key(data_dir), *parts])
 
 
+def model_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Where the model of a data location's sales as they are now is kept.
+
+    The folder is named for the names, sizes and times of the sale files, so
+    replaced data never meets a model of the old.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([f"{data_dir.rstrip('/')}/{table}.parquet" for table in ("resale_early", "resale_recent")]))
+    version = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    return dataset_folder(spark, data_dir, "models", f"{kind}-{version}")
+
+
 def fresh_run_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
     """A new, unique folder for one run (stream logs, reports)."""
     return dataset_folder(spark, data_dir, "runs", f"{kind}-{uuid.uuid4().hex[:12]}")

@@ -10,7 +10,7 @@ name, never by position.
 from __future__ import annotations
 
 from functools import reduce
-from typing import Iterable, Sequence
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def string_schema(names: Sequence[str]) -> T.StructType:
 
 def _header_names(spark: SparkSession, path: str, sep: str) -> list[str]:
     # Reads only the first line of the batch to learn its header layout.
-    first = spark.read.option("header", False).option("sep", sep).csv(path).limit(1).collect()
+    first = spark.read.option("header", False).option("sep", sep).option("escape", '"').csv(path).limit(1).collect()
     if not first:
         raise ValueError(f"batch {path} has no header line")
     return [("" if v is None else v) for v in first[0]]
@@ -53,28 +53,20 @@ def read_csv_batch(spark: SparkSession, path: str, sep: str = ",", multi_line: b
 
     The schema is declared from the batch's own header line, every column a
     nullable string, so nothing is inferred or parsed.  Values are kept byte
-    for byte (no white-space trimming); an empty field reads as NULL.
+    for byte (no white-space trimming); an empty field reads as NULL.  Quotes
+    inside quoted text are doubled, and a backslash is an ordinary character.
     ``multi_line`` handles quoted fields with embedded line breaks at the cost
     of reading each file in one task.
     """
     names = _header_names(spark, path, sep)
     df = (spark.read.schema(string_schema(names))
-          .option("header", True).option("sep", sep)
+          .option("header", True).option("sep", sep).option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("multiLine", multi_line).option("mode", "PERMISSIVE")
           .csv(path))
     return normalize_headers(df)
 
 
-def read_csv_batches(spark: SparkSession, paths: Iterable[str], **options) -> list[DataFrame]:
-    """Each path (file, folder or glob of one header layout) as its own batch."""
-    return [read_csv_batch(spark, p, **options) for p in paths]
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def read_table_batches(spark: SparkSession, data_dir: str,
                        tables: Sequence[str] = BATCH_TABLES) -> list[DataFrame]:
     """Raw batches stored as Parquet tables ``<data_dir>/<table>.parquet``."""

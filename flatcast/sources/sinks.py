@@ -21,9 +21,9 @@ def write_parquet(df: DataFrame, path: str, single_file: bool = False, partition
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headered CSV; text is written as is, without trimming white space."""
+    """Headered CSV; text is written as is, with quotes doubled inside quoted text."""
     (_prepare(df, single_file).write.mode("overwrite")
-     .option("header", True)
+     .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
@@ -32,8 +32,3 @@ def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:
     """JSON Lines, one object per row; NULL fields are written as ``null``."""
     (_prepare(df, single_file).write.mode("overwrite")
      .option("ignoreNullFields", False).json(path))
-
-
-def write_text(df: DataFrame, path: str, column: str = "value") -> None:
-    """One line per row from a single string column."""
-    df.select(column).write.mode("overwrite").text(path)

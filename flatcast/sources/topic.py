@@ -28,18 +28,17 @@ def read_topic(spark: SparkSession, data_dir: str, table: str = TOPIC_TABLE) ->
 
 
 def read_topic_stream(spark: SparkSession, data_dir: str, table: str = TOPIC_TABLE,
-                      max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
-    """The topic table ``<data_dir>/<table>.parquet`` as a file stream.
+                      max_files_per_trigger: int = 1000) -> DataFrame:
+    """The topic table ``<data_dir>/<table>.parquet``, one file or a folder of part files, as a stream.
 
-    A topic table is often one large file, read by one task; with ``spread``
-    each micro-batch is dealt round-robin over the cluster's cores before the
-    per-message parsing.
+    A table in fewer parts than the cluster has cores is dealt round-robin
+    over them before the per-message parsing; any other is read as it is split.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(data_dir.rstrip("/"))
-    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
+    # A stream's path must be a folder or a pattern; this pattern matches the table's own name only.
+    stream = (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+              .parquet(f"{data_dir.rstrip('/')}/{table}.parque[t]"))
+    cores = spark.sparkContext.defaultParallelism
+    return stream.repartition(cores) if read_topic(spark, data_dir, table).rdd.getNumPartitions() < cores else stream
 
 
 def read_topic_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,14 +53,14 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting_offsets: str = "earliest", **options: str) -> DataFrame:
     """A Kafka topic from its earliest offset, reshaped to the topic columns.
 
-    Requires the Spark Kafka connector on the classpath.  Progress is kept
+    Requires the Spark Kafka connector on the classpath.  Offsets that the
+    topic no longer has stop the stream with an error.  Progress is kept
     by the streaming checkpoint, so a restart resumes where it stopped.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load().select("offset", "partition", "timestamp", "value")

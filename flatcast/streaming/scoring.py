@@ -78,7 +78,7 @@ def score_events(topic: DataFrame, scorer: Scorer) -> DataFrame:
 
 def _csv_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None) -> StreamingQuery:
     writer = (df.writeStream.format("csv").outputMode("append")
-              .option("header", True)
+              .option("header", True).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("path", path).option("checkpointLocation", checkpoint)
               .trigger(**trigger))
@@ -101,8 +101,13 @@ def start_scoring(stream: DataFrame, scorer: Scorer, log_path: str, rejects_path
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The committed rows of a prediction log (uncommitted files are ignored)."""
+    """The committed rows of a prediction log (uncommitted files are ignored).
+
+    The log writes NULL as nothing and empty text as ``""``.  The reader takes
+    what stands for NULL as a value too, so it gets one that no text has.
+    """
     return (spark.read.schema(LOG_SCHEMA).option("header", True).option("multiLine", True)
+            .option("escape", '"').option("nullValue", "\u0000").option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(log_path))
 

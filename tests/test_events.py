@@ -89,6 +89,7 @@ def test_hand_made_messages(spark):
         json.dumps({**good, "psm": None}), json.dumps(good).replace('"psm": 1.5', '"psm": NaN'),
         json.dumps({**good, "psm": "x"}), json.dumps({**good, "town": 7}), '{"timestamp": "2025-05-01", "town"',
         "[1, 2]", json.dumps(good) + " extra", None,
+        json.dumps(good) + "}", json.dumps(good) * 2, json.dumps(good) + " junk}", json.dumps(good) + "]}", json.dumps(good) + "," + json.dumps(good),
     ]
     rows = [(i, 0, None, None if b is None else b.encode("utf-8")) for i, b in enumerate(bodies)]
     rows.append((len(bodies), 0, None, b"\xff\xfe{}"))
@@ -98,7 +99,7 @@ def test_hand_made_messages(spark):
         (True, None, None), (True, None, None), (True, None, None), (True, None, None),
         (False, "missing", "lag_2"), (False, "missing", "psm"), (False, "bad_value", "psm"),
         (False, "bad_value", "psm"), (False, "bad_value", "town"), (False, "not_json", None),
-        (False, "not_json", None), (False, "not_json", None), (False, "not_json", None), (False, "not_json", None),
+        *[(False, "not_json", None)] * 9,
     ]
     log = scoring.score_events(topic, weighted_lag_rule).collect()
     assert len(log) == 4
@@ -148,3 +149,34 @@ def test_weighted_log_values(spark, sf_small):
     assert all(abs(a - b) <= 0.01 + 1e-9 for a, b in zip(got, want))
     assert log.columns == scoring.LOG_COLUMNS
     assert log.where(F.col("predicted_resale_price").isNull()).count() == 0
+
+
+def test_topic_in_part_files_is_read_whole(spark, sf_small, scratch_dir):
+    read_topic(spark, sf_small).repartition(3).write.parquet(os.path.join(scratch_dir, "resale_topic.parquet"))
+    for analysis in (events.decode_event_messages, events.score_event_stream_weighted_lags):
+        one, parts = analysis(spark, sf_small), analysis(spark, scratch_dir)
+        assert 0 < parts.count() == one.count()
+        assert one.exceptAll(parts).count() == 0
+
+
+def test_log_keeps_texts(spark, scratch_dir):
+    # Town names made up to hold all that CSV treats in a special way.
+    towns = ["", None, 'A "B", EAST', "x\\", " pad ", "two\nlines"]
+    rows = spark.createDataFrame([(str(i), t) + (1.0,) * 12 for i, t in enumerate(towns)], scoring.LOG_SCHEMA)
+    source, run = os.path.join(scratch_dir, "rows"), os.path.join(scratch_dir, "run")
+    rows.write.parquet(source)
+    stream = spark.readStream.schema(scoring.LOG_SCHEMA).parquet(source)
+    scoring._csv_sink(stream, run + "/log", run + "/checkpoint", {"availableNow": True}, None).awaitTermination()
+    assert [r.town for r in scoring.read_log(spark, run + "/log").orderBy("timestamp").collect()] == towns
+
+
+def test_accuracy_per_town_and_date(spark):
+    row = ("2025-07-01", "ALPHA") + (1.0,) * 10
+    log = spark.createDataFrame([row + (100.0, 110.0), row + (0.0, 5.0), row + (None, 7.0)], scoring.LOG_SCHEMA)
+    assert [tuple(r)[2:] for r in events.prediction_accuracy(log).collect()] == [(3, 2, 50.0, 7.5, 7.5, 10.0)]
+
+
+def test_town_codes_cover_all_accepted_messages(spark, sf_small):
+    found = events.check_message_town_codes(spark, sf_small).collect()
+    assert sum(r.messages for r in found) == events.decode_event_messages(spark, sf_small).count()
+    assert all(r.matches == (r.town_index == r.model_index) for r in found)

@@ -84,10 +84,12 @@ def test_split_ignores_partitioning(features):
 
 def test_lag_model_holdout_and_forecast(spark, features, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("lag") / "model")
-    model = forecasting.train_on(features, path, **SMALL)
     split = forecasting.lag_split_of(features)
+    model = forecasting.train_on(split, path, **SMALL)
     n_test = split.where(F.col("split") == "test").count()
-    pairs = forecasting.holdout_of(model, features)
+    pairs = forecasting.holdout_of(model, split)
+    report = forecasting.training_report(split, model).first()
+    assert (report.n_train, report.n_test) == (split.count() - n_test, n_test) and report.r2 > 0.5
     assert pairs.count() == n_test
     assert pairs.where(F.col("Predicted").isNull()).count() == 0
     fc = forecasting.forecast_of(model, features, horizon=24)

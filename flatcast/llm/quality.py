@@ -46,12 +46,12 @@ class TextClassifier:
         self.output = np.zeros((dimensions + 1, 2), np.float32)
         self.rng = rng
 
-    def fit(self, texts: list[str], labels: list[int], epochs: int = 20, rate: float = 0.5) -> TextClassifier:
+    def fit(self, texts: list[str], labels: list[int], epochs: int = 6, rate: float = 0.5) -> TextClassifier:
         """Stochastic gradient descent, one text at a time, with a falling rate."""
         bags = []
         for text in texts:
             found, counts = np.unique(features(pa.array([text], pa.string()))[0], return_counts=True)
-            bags.append((found, (counts / max(1, counts.sum())).astype(np.float32)))
+            bags.append((found.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)))
         steps, step = epochs * len(texts), 0
         for _ in range(epochs):
             for i in self.rng.permutation(len(texts)):
@@ -74,23 +74,31 @@ class TextClassifier:
         return self.vectors @ difference[:-1], float(difference[-1])
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = 6000) -> TextClassifier:
-    """Fit on at most `most` labelled documents, picked by a hash of their ids.
+def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = 4000) -> tuple[np.ndarray, float]:
+    """Fit on at most `most` labelled documents, picked by a hash of their ids, in one task.
 
-    docs: doc_id and text; labels: doc_id and quality (0 or 1; others are left out).
+    docs: doc_id and text; labels: doc_id and quality (0 or 1; others are left out).  Returns the
+    model's weights.  Without any labelled document, all scores are 0.5.
     """
     sample = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(most)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text or "", r.quality))
-    return TextClassifier().fit([r.text or "" for r in rows], [r.quality for r in rows])
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = sorted((r["doc_id"], r["text"] or "", r["quality"]) for batch in batches for r in batch.to_pylist())
+        if seen:
+            weights, constant = TextClassifier().fit([r[1] for r in seen], [r[2] for r in seen]).weights()
+            yield pa.RecordBatch.from_pydict({"weights": [weights.astype("<f4").tobytes()], "constant": [constant]})
 
-def score_quality(docs: DataFrame, model: TextClassifier) -> DataFrame:
+    found = rows.repartition(1).mapInArrow(fit, "weights binary, constant double").first()
+    return (np.frombuffer(found.weights, "<f4"), found.constant) if found else (np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
+
+
+def score_quality(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     """Add score, the likelihood of class 1, from each whole text; a column of this name is replaced.
 
     Null and empty texts have no features and get the model's base rate.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.weights())
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, constant = shared.value

@@ -15,12 +15,12 @@ from flatcast.llm.line_dedup import drop_repeated_lines
 from flatcast.llm.near_duplicates import drop_near_duplicates
 from flatcast.llm.packing import pack_by_length
 from flatcast.llm.quality import score_quality, train_quality_model
-from flatcast.llm.queries import new_folder, table, tokenizer_path
+from flatcast.llm.queries import held_out, new_folder, table, tokenizer_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject documents that the quality model finds likelier bad than good."""
-    model = train_quality_model(docs, table(spark, data_dir, "labels"))
+    model = train_quality_model(docs, table(spark, data_dir, "labels").where(~held_out()))
     return score_quality(docs, model).where("score >= 0.5").select(*docs.columns)
 
 

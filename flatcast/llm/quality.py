@@ -81,7 +81,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = 4000) ->
     model's weights.  Without any labelled document, all scores are 0.5.
     """
     sample = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(most)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    # Rows that share an id count once, so that the task never gets more than `most` texts.
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.min("quality").alias("quality"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = sorted((r["doc_id"], r["text"] or "", r["quality"]) for batch in batches for r in batch.to_pylist())

@@ -88,9 +88,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def held_out() -> Column:
+    """Whether a document belongs to the third whose labels no model learns from, so that it can be judged on them."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, from a model that never saw the held-out third."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    scored = score_quality(docs.select("doc_id", "text"), train_quality_model(docs, labels.where(~held_out)))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = score_quality(docs.select("doc_id", "text"), train_quality_model(docs, labels.where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -10,31 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatcast.llm.batches import extended
-from flatcast.llm.words import WHITE_SPACE, mix, offsets, split_words, stretches
+from flatcast.llm.words import WHITE_SPACE, offsets, split_words, stretches
 
 BUCKET_BITS = 17
 CHARACTERS = 4
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words and character sequences of each text, and where each text's begin.
+def features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Hashed character sequences, then hashed words, each with where every text's begin.
 
     Every byte of a text starts a sequence of up to four; case and white space count.
     """
     ends, raw = offsets(texts)
+    padded = np.concatenate([raw, np.zeros(CHARACTERS - 1, np.uint8)])
+    characters = np.ndarray(len(raw), "<u4", padded, strides=(1,)).copy()
+    for left in range(1, CHARACTERS):  # sequences stop where their text does
+        at = ends[1:] - left
+        characters[at[at >= ends[:-1]]] &= np.uint32((1 << 8 * left) - 1)
     words = split_words(texts, WHITE_SPACE)
-    padded = np.concatenate([raw, np.zeros(CHARACTERS, np.uint8)]).astype(np.uint64)
-    left = np.repeat(ends[1:], np.diff(ends)) - np.arange(len(raw))
-    characters = np.zeros(len(raw), np.uint64)
-    for i in range(CHARACTERS):
-        characters |= np.where(left > i, padded[i:len(raw) + i], 0).astype(np.uint64) << np.uint64(8 * i)
-    shift = np.uint64(64 - BUCKET_BITS)
-    both = np.empty(len(raw) + len(words.hashes), np.int64)
-    text_of_word = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    both[np.arange(len(words.hashes)) + ends[text_of_word + 1]] = mix(words.hashes + np.uint64(1)) >> shift
-    text_of_byte = np.repeat(np.arange(len(texts)), np.diff(ends))
-    both[np.arange(len(raw)) + words.first[text_of_byte]] = mix(characters * np.uint64(0x9E3779B97F4A7C15)) >> shift
-    return both, ends + words.first
+    return [((characters * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS), ends),
+            (words.hashes >> np.uint64(64 - BUCKET_BITS), words.first)]
 
 
 class TextClassifier:
@@ -50,7 +45,8 @@ class TextClassifier:
         """Stochastic gradient descent, one text at a time, with a falling rate."""
         bags = []
         for text in texts:
-            found, counts = np.unique(features(pa.array([text], pa.string()))[0], return_counts=True)
+            both = np.concatenate([x.astype(np.int64) for x, _ in features(pa.array([text], pa.string()))])
+            found, counts = np.unique(both, return_counts=True)
             bags.append((found.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)))
         steps, step = epochs * len(texts), 0
         for _ in range(epochs):
@@ -106,9 +102,12 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame
         for batch in batches:
             for i, j in stretches(batch.column("text")):
                 part = batch.slice(i, j - i)
-                found, first = features(part.column("text"))
-                total = np.concatenate([[0], np.cumsum(weights[found], dtype=np.float64)])
-                mean = (total[first[1:]] - total[first[:-1]]) / np.maximum(1, np.diff(first))
+                total, count = np.zeros(len(part)), np.zeros(len(part))
+                for found, first in features(part.column("text")):
+                    running = np.concatenate([[0], np.cumsum(weights[found], dtype=np.float64)])
+                    total += running[first[1:]] - running[first[:-1]]
+                    count += np.diff(first)
+                mean = total / np.maximum(1, count)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(1 / (1 + np.exp(-mean - constant)))], [*part.schema.names, "score"])
 
     docs = docs.drop("score")

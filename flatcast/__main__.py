@@ -45,6 +45,11 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output", required=True)
     s.add_argument("--horizon", type=int, default=24)
 
+    s = sub.add_parser("backtest", help="errors of town forecasts over the last known months")
+    s.add_argument("--features", required=True)
+    s.add_argument("--output", required=True)
+    s.add_argument("--horizon", type=int, default=24)
+
     s = sub.add_parser("requests", help="publish scoring requests")
     s.add_argument("--features", required=True)
     s.add_argument("--model", required=True)
@@ -88,6 +93,8 @@ def main(argv: list[str] | None = None) -> None:
                           args.seed, args.step)
     elif args.job == "forecast":
         jobs.forecast_job(spark, args.features, args.model, args.output, args.horizon)
+    elif args.job == "backtest":
+        jobs.backtest_job(spark, args.features, args.output, args.horizon).show()
     elif args.job == "requests":
         jobs.request_job(spark, args.features, args.model, args.output, args.as_of, args.n, args.seed,
                          args.kafka_servers, args.kafka_topic, not args.unpriced)

@@ -124,6 +124,18 @@ def forecast_job(spark: SparkSession, features_path: str, model_path: str, outpu
     return result
 
 
+def backtest_job(spark: SparkSession, features_path: str, output: str, horizon: int = 24, **params) -> DataFrame:
+    """Forecast the last known months from earlier sales; write the forecasts and their errors per step.
+
+    Trains a model of its own and saves none.
+    """
+    base = output.rstrip("/")
+    sinks.write_parquet(forecasting.backtest_of(spark.read.parquet(features_path), horizon, **params), base + "/forecasts")
+    errors = forecasting.backtest_errors(spark.read.parquet(base + "/forecasts")).orderBy("step")
+    sinks.write_csv(errors, base + "/errors", single_file=True)
+    return errors
+
+
 def request_job(spark: SparkSession, features_path: str, model_path: str, output: str | None = None,
                 as_of: str | datetime.date | None = None, n: int | None = None, seed: int = 42,
                 kafka_servers: str | None = None, kafka_topic: str | None = None, priced: bool = True) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatcast.functions import features as fx
 from flatcast.operators import forecast, models
 from flatcast.operators.cleaning import project_columns
 from flatcast.operators import panel as pn
@@ -131,6 +132,39 @@ def forecast_town_prices(spark: SparkSession, data_dir: str, horizon: int = HORI
     return forecast_of(saved_model(spark, data_dir), tables.sale_features(spark, data_dir), horizon)
 
 
+def backtest_of(features: DataFrame, horizon: int = HORIZON, **params) -> DataFrame:
+    """Forecasts of the last ``horizon`` known months from the months before them, beside what came true.
+
+    The panel's months are independent, so cutting it gives what the earlier sales alone would.
+    """
+    panel = panel_of(features)
+    cut = panel.select(F.add_months(F.max("year_month"), -horizon)).first()[0]
+    known = panel.where(F.col("year_month") <= F.lit(cut))
+    codes = pn.alphabetical_codes(known)
+    model = models.fit(models.lag_pipeline(**params), pn.lag_training_set(known, codes), spread=False)
+    start = materialize(pn.forecast_start_state(known, codes))
+    steps = forecast.recursive_forecast(start, scorer(model), horizon).select("town", "year_month", F.col("resale_price").alias("predicted"))
+    return (steps.join(start.select("town", "last_month", F.col("lag_1").alias("last_known")), "town")
+            .join(panel.select("town", "year_month", F.col("resale_price").alias("actual")), ["town", "year_month"])
+            .select("town", "year_month", fx.months_between_starts("year_month", "last_month").cast("int").alias("step"),
+                    "actual", "last_known", "predicted"))
+
+
+def backtest_errors(backtest: DataFrame) -> DataFrame:
+    """Root mean squared and mean absolute percentage error per step, of the model and of the last known price."""
+    columns = []
+    for name in ("predicted", "last_known"):
+        error = F.col(name) - F.col("actual")
+        columns += [F.sqrt(F.avg(error * error)).alias(f"{name}_rmse"),
+                    (F.avg(F.abs(F.try_divide(error, F.col("actual")))) * 100).alias(f"{name}_mape")]
+    return backtest.groupBy("step").agg(F.count("*").alias("towns"), *columns)
+
+
+def backtest_town_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far 24-month town forecasts miss, from forecasting the last 24 known months."""
+    return backtest_of(tables.sale_features(spark, data_dir))
+
+
 def forecast_with_weighted_lags(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """The recursive forecast with the fixed weighted-lag rule, with each step's features."""
     return forecast.recursive_forecast(series.start_state(spark, data_dir), forecast.weighted_lag_rule, horizon)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatcast.operators import cleaning, enrich, profiles
+from flatcast.operators.price_index import quality_adjusted_index
 from flatcast.plans import tables
 from flatcast.plans.tables import BASE_CTES, CLEANED_SQL, RAW_SQL, TYPED_SQL, sql_decimal, sql_month, with_ctes
 from flatcast.sources.batches import RAW_COLUMNS
@@ -186,3 +187,8 @@ SELECT "column", value, rows, first_value(value) OVER (
                                    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
   ORDER BY rows DESC, value) AS usual
 FROM counts""")
+
+
+def quality_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices of like flats moved per quarter, whatever the mix of flats sold."""
+    return quality_adjusted_index(tables.sale_features(spark, data_dir))

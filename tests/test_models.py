@@ -107,6 +107,29 @@ def test_lag_model_holdout_and_forecast(spark, features, tmp_path_factory):
     assert scored[0] is not None and scored[1] is None
 
 
+def test_backtest_sees_no_later_price(spark, features, tmp_path):
+    from flatcast import jobs
+    found = forecasting.backtest_of(features, **SMALL)
+    cut = features.select(F.add_months(F.trunc(F.max("month"), "MM"), -23)).first()[0]
+    # Made-up prices in the months that are forecast.
+    changed = features.withColumn("resale_price", F.when(F.col("month") >= F.lit(cut), 1.0).otherwise(F.col("resale_price")))
+    changed.write.parquet(str(tmp_path / "changed"))
+    errors = {r.step: r for r in jobs.backtest_job(spark, str(tmp_path / "changed"), str(tmp_path / "out"), **SMALL).collect()}
+    before = {(r.town, r.year_month): r for r in found.collect()}
+    after = {(r.town, r.year_month): r for r in spark.read.parquet(str(tmp_path / "out/forecasts")).collect()}
+    assert before and before.keys() == after.keys()
+    panel = {(r.town, r.year_month): r.resale_price for r in forecasting.panel_of(features).collect()}
+    for key, row in before.items():
+        other = after[key]
+        assert 1 <= row.step <= 24 and math.isclose(row.actual, panel[key]) and other.actual == 1.0
+        assert row.step == other.step and math.isclose(row.last_known, other.last_known)
+        assert math.isclose(row.predicted, other.predicted, rel_tol=1e-6)
+    step = min(errors)
+    missed = [r.predicted - 1 for r in after.values() if r.step == step]
+    assert math.isclose(errors[step].predicted_rmse, math.sqrt(sum(x * x for x in missed) / len(missed)))
+    assert math.isclose(errors[step].predicted_mape, 100 * sum(map(abs, missed)) / len(missed))
+
+
 def test_category_codes_follow_training_frequency(spark, features):
     from flatcast.operators import profiles
     train = price.split_features(features).where(F.col("split") == "train")

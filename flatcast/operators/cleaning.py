@@ -82,14 +82,14 @@ def keep_complete(typed: DataFrame, subset: Sequence[str] = REQUIRED_FIELDS) ->
     """Like :func:`drop_incomplete`, but each parsed value is computed once.
 
     A plain filter on parsed columns is pushed below the parsing projection
-    and re-parses the fields it tests; here the parsed row is packed into a
-    struct and emitted only when complete, which the optimizer cannot move.
+    and re-parses the fields it tests; here a generator emits one row for each
+    complete row and none for others, which the optimizer cannot move.  Columns
+    that nobody reads later are still pruned, down to the scan.
     """
-    packed = typed.select(F.struct(*[F.col(c) for c in typed.columns]).alias("_row"))
     complete = F.lit(True)
     for c in subset:
-        complete = complete & F.col("_row").getField(c).isNotNull()
-    return packed.select(F.inline(F.when(complete, F.array(F.col("_row")))))
+        complete = complete & F.col(c).isNotNull()
+    return typed.select("*", F.explode(F.when(complete, F.array(F.lit(True)))).alias("_complete")).drop("_complete")
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:

@@ -32,16 +32,17 @@ def test_message_checks_stay_in_the_jvm(spark, sf_small):
 
 
 def test_scans_read_only_needed_columns(spark, sf_small):
+    tested = {"month", "resale_price", "town", "flat_type"}  # rows without these are left out
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     try:
         for query, needed in [(sales.storey_range_parsing, {"storey_range"}),
-                              (sales.mean_age_by_town, {"town", "flat_age"}),
-                              (sales.area_category_counts, {"area_category", "floor_area_sqm"})]:
+                              (sales.mean_age_by_town, {"lease_commence_date"}),
+                              (sales.area_category_counts, {"floor_area_sqm"})]:
             schemas = re.findall(r"ReadSchema: struct<([^>]*)>", _plan(query(spark, sf_small)))
             assert schemas, _plan(query(spark, sf_small))[:3000]
             for schema in schemas:
                 columns = {field.split(":")[0] for field in schema.split(",")}
-                assert columns <= needed, (query.__name__, columns)
+                assert columns <= needed | tested, (query.__name__, columns)
         raw = re.findall(r"ReadSchema: struct<([^>]*)>", _plan(tables.parse_sales(spark, sf_small)))
         assert all("remaining_lease" not in schema for schema in raw)
     finally:

@@ -71,18 +71,19 @@ def signatures_of(batch: pa.RecordBatch) -> np.ndarray:
 def bucket_links(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Link the rows of a bucket that may be similar, with fewer links than rows.
 
-    In a small bucket signatures are compared; in a large one all rows are linked with the first.
+    In a small bucket signatures are compared; in a large one all rows are linked.  Links lead to
+    the first row of those that they join.
     """
     ids = rows["set_id"].to_numpy()
     if len(ids) > SMALL_BUCKET:
         return ids[1:], np.repeat(ids[:1], len(ids) - 1)
     found, left, table = [], np.arange(len(ids)), np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, SIGNATURE)
     while len(left) > 1:
-        frontier, left = [left[0]], left[1:]
+        first, frontier, left = ids[left[0]], [left[0]], left[1:]
         while frontier and len(left):
             at = frontier.pop()
             near = (table[left] != table[at]).sum(axis=1) <= MOST_DIFFERENCES
-            found += [(ids[x], ids[at]) for x in left[near]]
+            found += [(ids[x], first) for x in left[near]]
             frontier += left[near].tolist()
             left = left[~near]
     pairs = np.array(found, np.int64).reshape(-1, 2)
@@ -90,10 +91,10 @@ def bucket_links(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def similar_links(ids: np.ndarray, sets: list[np.ndarray], table: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join all sets that similar pairs connect, each confirmed on the full sets."""
+    """Links from all sets that similar pairs connect to the first of them; pairs are confirmed on the full sets."""
     sizes, found, left = np.array([len(s) for s in sets]), [], np.arange(len(ids))
     while len(left) > 1:
-        frontier, left = [left[0]], left[1:]
+        first, frontier, left = int(ids[left[0]]), [left[0]], left[1:]
         while frontier and len(left):
             at = frontier.pop()
             near = (table[left] != table[at]).sum(axis=1) <= MOST_DIFFERENCES
@@ -105,7 +106,7 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray], table: np.ndarray, pe
             shared = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
             common = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes[some]) - sizes[some])
             linked = some[100 * common >= percent * (sizes[some] + sizes[at] - common)]
-            found += [(int(ids[x]), int(ids[at])) for x in linked]
+            found += [(int(ids[x]), first) for x in linked]
             frontier += linked.tolist()
             left = left[~np.isin(left, linked)]
     return found
@@ -179,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             if pairs:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)], ["a", "b"])
 
-    links = texts.repartition("task").sortWithinPartitions("task").mapInArrow(confirm, "a long, b long")
+    links = texts.repartition("task").sortWithinPartitions("task", "_row").mapInArrow(confirm, "a long, b long")
     linked = connected_components(links)
     grouped = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flatcast.llm import contamination, line_dedup, near_duplicates, packing, preferences, quality, queries, sharding, substrings, token_store, vector_search
+from flatcast.llm import components, contamination, line_dedup, near_duplicates, packing, preferences, quality, queries, sharding, substrings, token_store, vector_search
 from tests.llm import plain
 
 DOCS = "doc_id long, text string, n_lines string, spans string, shard string, score string"
@@ -71,6 +71,19 @@ def test_near_duplicates(docs, texts, words):
     assert near_duplicates.drop_near_duplicates(docs, words).count() == sum(x[2] for x in plain.near_duplicates(texts, words).values())
 
 
+def test_connected_components(spark):
+    rng = random.Random(5)
+    links = [(i, i + 1) for i in range(100, 140)] + [(200, i) for i in range(180, 230)] + [(7, 7)]  # a chain, a hub and a loop
+    links += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(70)]
+    smallest = {node: node for link in links if link[0] != link[1] for node in link}
+    for _ in smallest:
+        for a, b in links:
+            if a != b:
+                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = components.connected_components(spark.createDataFrame(links + links[:50], "a long, b long")).collect()
+    assert sorted((r.node, r.component) for r in found) == sorted(smallest.items())
+
+
 def test_contamination(spark, docs, texts):
     items = [(1, texts[-5][1]), (2, "One"), (3, None), (4, ""), (10, texts[9][1]), (11, "nowhere else")]
     bench = spark.createDataFrame([*items, (None, "w1")], "item_id long, text string")

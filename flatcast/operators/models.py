@@ -17,6 +17,7 @@ a column may have more distinct values than the tree has bins.
 
 from __future__ import annotations
 
+import time
 from typing import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -93,18 +94,29 @@ def _key(path: str) -> tuple[str, str]:
     return SparkSession.active().sparkContext.applicationId, path.rstrip("/")
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str) -> str:
+    """Save a model in a new folder under ``path``, named for the time, and return that folder.
+
+    Models saved there before stay as they are.
+    """
+    folder = f"{path.rstrip('/')}/{time.time_ns():020d}"
+    model.save(folder)
     _LOADED[_key(path)] = model
+    return folder
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved model.  A missing one is a FileNotFoundError; any other fault is raised as it is."""
+    """Load the newest model saved under ``path``, or the one that ``path`` itself holds.
+
+    A missing one is a FileNotFoundError; any other fault is raised as it is.
+    """
     spark = SparkSession.active()
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
+    if not names:
         raise FileNotFoundError(f"no saved model at {path}")
-    return PipelineModel.load(path)
+    return PipelineModel.load(path if "metadata" in names else f"{path.rstrip('/')}/{max(names)}")
 
 
 def load_model_cached(path: str) -> PipelineModel:

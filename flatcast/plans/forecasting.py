@@ -52,13 +52,13 @@ def start_state_of(features: DataFrame) -> DataFrame:
 def train_on(rows: DataFrame, path: str, **params) -> PipelineModel:
     """Fit the lag model on the train side of the split rows and save it.
 
-    The town codes it was trained with are saved beside it, so later runs can
+    The town codes it was trained with are saved with it, so later runs can
     see which code each town had even if new towns appear.
     """
     # The panel is bounded by towns x months, so its rows stay where they are.
     model = models.fit(models.lag_pipeline(**params), rows.where(F.col("split") == "train"), spread=False)
-    models.save_model(model, path)
-    rows.select("town", "town_index").distinct().write.mode("overwrite").parquet(path.rstrip("/") + "_town_codes")
+    folder = models.save_model(model, path)
+    rows.select("town", "town_index").distinct().write.parquet(folder + "/town_codes")
     return model
 
 

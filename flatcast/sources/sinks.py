@@ -1,4 +1,6 @@
-"""Table sinks.  All overwrite, and write in parallel unless asked otherwise.
+"""Table sinks.  All write to a new folder, in parallel unless asked otherwise.
+
+A folder that exists already is an error, so no earlier result is ever lost.
 
 ``single_file=True`` funnels the final result through one task; use it only
 for small outputs such as metrics or reports.
@@ -14,7 +16,7 @@ def _prepare(df: DataFrame, single_file: bool) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, single_file: bool = False, partition_by: list[str] | None = None) -> None:
-    writer = _prepare(df, single_file).write.mode("overwrite")
+    writer = _prepare(df, single_file).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -22,7 +24,7 @@ def write_parquet(df: DataFrame, path: str, single_file: bool = False, partition
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headered CSV; text is written as is, with quotes doubled inside quoted text."""
-    (_prepare(df, single_file).write.mode("overwrite")
+    (_prepare(df, single_file).write
      .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
@@ -30,5 +32,5 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:
     """JSON Lines, one object per row; NULL fields are written as ``null``."""
-    (_prepare(df, single_file).write.mode("overwrite")
+    (_prepare(df, single_file).write
      .option("ignoreNullFields", False).json(path))

@@ -9,8 +9,11 @@ from flatcast import jobs
 from flatcast.functions import features
 from flatcast.operators import metrics, models
 from flatcast.operators.sampling import weighted_pick
-from flatcast.sources import sinks
+from flatcast.sources import sinks, topic
 from flatcast.sources.batches import read_csv_batch
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 # Street names made up to hold all that CSV treats in a special way.
@@ -53,6 +56,22 @@ def test_weighted_pick_gives_each_draw_once(spark, reuse):
         spark.conf.set("spark.sql.exchange.reuse", before)
 
 
+def test_existing_results_are_never_replaced(spark, scratch_dir):
+    first, second = (spark.createDataFrame([(x,)], "value string") for x in ("first", "second"))
+    for write in (sinks.write_parquet, sinks.write_csv, sinks.write_json, topic.publish_to_files):
+        path = f"{scratch_dir}/{write.__name__}"
+        write(first, path)
+        with pytest.raises(AnalysisException):
+            write(second, path)
+    assert spark.read.parquet(scratch_dir + "/write_parquet").first().value == "first"
+
+
+def test_newest_model_is_loaded_and_older_ones_stay(spark, scratch_dir):
+    folders = [models.save_model(PipelineModel([SQLTransformer(statement=f"SELECT {n} AS n FROM __THIS__")]), scratch_dir + "/model") for n in (1, 2)]
+    newest, oldest = (models.load_model(path).transform(spark.range(1)).first().n for path in (scratch_dir + "/model", folders[0]))
+    assert (newest, oldest) == (2, 1)
+
+
 def test_damaged_model_is_an_error_of_its_own(spark, scratch_dir):
     with pytest.raises(FileNotFoundError):
         models.load_model(scratch_dir + "/none")

@@ -112,8 +112,8 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray], table: np.ndarray, pe
     return found
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents that links connect: pairs that share at least `percent` of their distinct shingles.
+def near_duplicate_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group rows that links connect: pairs that share at least `percent` of their distinct shingles.
 
     docs: doc_id (an integer) and text.  A shingle is `words` consecutive words, without the case of A
     to Z; a shorter text is one shingle.  Texts without words have no shingles and no links.
@@ -123,8 +123,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     links inside the clusters that this gives are then confirmed on the full sets.  A cluster is
     compared in pairs of blocks, so that no task holds more than two.
 
-    Returns doc_id, n_shingles and component_id (smallest doc_id of the group).  A null doc_id gets
-    its group's component_id but never is one; if it is alone, that is null too.
+    Returns _row (as with_row_key gives it), doc_id, n_shingles and first: doc_id and _row of the
+    group's row with the smallest doc_id, where null comes last.  Without shingles, first is null.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +141,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = materialize(keyed.mapInArrow(sign, f"doc_id {kind}, _row long, n_shingles long, sum long, xor long, signature binary"))
     same = ["n_shingles", "sum", "xor"]
-    sets = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("_row").alias("set_id"), F.min("doc_id").alias("least"), F.first("signature").alias("signature"))
+    sets = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("_row").alias("set_id"), F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("least"), F.first("signature").alias("signature"))
     sets = materialize(sets)
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -183,15 +183,35 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     links = texts.repartition("task").sortWithinPartitions("task", "_row").mapInArrow(confirm, "a long, b long")
     linked = connected_components(links)
     grouped = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = grouped.join(least, "component").select(*same, "component_id")
-    return signed.join(found, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    least = grouped.groupBy("component").agg(F.min("least").alias("first"))
+    found = grouped.join(least, "component").select(*same, "first")
+    return signed.join(found, same, "left").select("_row", "doc_id", "n_shingles", "first")
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents as near_duplicate_rows does.
+
+    Returns doc_id, n_shingles and component_id (smallest doc_id of the group).  A null doc_id gets
+    its group's component_id but never is one; if it is alone, that is null too.
+    """
+    rows = near_duplicate_rows(docs, words, percent)
+    return rows.select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the smallest id of each group.
+    """Keep one row of each group, with the smallest id that the group has.
 
-    Rows that share an id count as one document and stay or go together; those without an id stay.
+    Rows are judged by their own text, also where they share an id or have none.  Texts without
+    words are in no group and stay.
     """
-    groups_found = near_duplicate_groups(docs, words, percent)
-    return docs.join(groups_found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = near_duplicate_rows(docs, words, percent).where("first is not null")
+    judged = rows.groupBy("_row").agg(F.max(F.col("_row") == F.col("first._row")).alias("stays"), F.count("*").alias("n"))
+    judged = materialize(judged.where("not stays or n > 1").select("_row", "stays"))
+    keyed = with_row_key(docs, "_row", "doc_id", "text")
+    kept = keyed.join(judged.select("_row"), "_row", "left_anti").select(*docs.columns)
+    repeated = judged.where("stays").select("_row")
+    if repeated.isEmpty():
+        return kept
+    # Each task hands on one of the equal rows that it has, so a row may be repeated any number of times.
+    one = keyed.join(repeated, "_row", "left_semi").groupBy("_row").agg(F.first(F.struct(*docs.columns)).alias("row"))
+    return kept.union(one.select("row.*"))

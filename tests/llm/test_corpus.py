@@ -71,6 +71,17 @@ def test_near_duplicates(docs, texts, words):
     assert near_duplicates.drop_near_duplicates(docs, words).count() == sum(x[2] for x in plain.near_duplicates(texts, words).values())
 
 
+def test_near_duplicates_stay_or_go_by_row(spark):
+    base = [f"w{i}" for i in range(60)]
+    near, other, third = " ".join(base[:-1]), " ".join(base[::-1]), " ".join(base[::2])
+    rows = [(1, " ".join(base)), (2, near), (2, other), (2, None), (3, other), (4, third), (4, third), (None, third),
+            (None, "without an id"), (None, "without an id"), (None, "Without an ID"), (5, ""), (5, "")]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "n int, doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, (r.text or "").lower()) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    expected = [(1, " ".join(base)), (2, other), (2, ""), (4, third), (None, "without an id"), (5, ""), (5, "")]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
 def test_connected_components(spark):
     rng = random.Random(5)
     links = [(i, i + 1) for i in range(100, 140)] + [(200, i) for i in range(180, 230)] + [(7, 7)]  # a chain, a hub and a loop

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,11 @@ from flatcast.session import materialize
 
 CHUNKS, CHUNK_SIZE = 8, 5
 SIGNATURE = CHUNKS * CHUNK_SIZE
-#: Signatures of sets with a similarity of 0.8 differ in 8 of 40 places on average, in over 20 once in 100,000 pairs.
-MOST_DIFFERENCES = 20
+#: The places of a chunk that a bucket holds; the other two may differ.
+HELD = list(combinations(range(CHUNK_SIZE), CHUNK_SIZE - 2))
+#: With so many differences, some chunk has two at most.  Signatures of sets with a similarity of 0.8 differ in 8
+#: of 40 places on average, in more than this once in 30 million pairs.
+MOST_DIFFERENCES = 3 * CHUNKS - 1
 #: Up to so many signatures of one bucket are compared with each other.
 SMALL_BUCKET = 256
 #: Documents that are compared in one go.
@@ -46,21 +50,20 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def bucket_keys(signatures: np.ndarray) -> np.ndarray:
-    """The buckets of each signature: one for each chunk and each place in it that may differ.
+    """The buckets of each signature: one for each chunk and each two places in it that may differ.
 
-    Two signatures that differ in fewer than 16 places have a chunk in which they differ in one
-    place at most, so they share a bucket.
+    Two signatures that differ in up to MOST_DIFFERENCES places have a chunk in which they differ in
+    two places at most, so they share a bucket.
     """
     rows = signatures.reshape(-1, CHUNKS, CHUNK_SIZE).astype(np.uint64)
-    keys = np.empty((len(rows), CHUNKS, CHUNK_SIZE), np.uint64)
-    for free in range(CHUNK_SIZE):
+    keys = np.empty((len(rows), CHUNKS, len(HELD)), np.uint64)
+    for n, held in enumerate(HELD):
         packed = np.zeros(rows.shape[:2], np.uint64)
-        for place in range(CHUNK_SIZE):
-            if place != free:
-                packed = (packed << np.uint64(16)) | rows[:, :, place]
-        number = np.arange(CHUNKS, dtype=np.uint64) * np.uint64(CHUNK_SIZE) + np.uint64(free + 1)
-        keys[:, :, free] = mix(mix(packed) + number * np.uint64(0x9E3779B97F4A7C15))
-    return keys.reshape(len(rows), SIGNATURE)
+        for place in held:
+            packed = (packed << np.uint64(16)) | rows[:, :, place]
+        number = np.arange(CHUNKS, dtype=np.uint64) * np.uint64(len(HELD)) + np.uint64(n + 1)
+        keys[:, :, n] = mix(mix(packed) + number * np.uint64(0x9E3779B97F4A7C15))
+    return keys.reshape(len(rows), CHUNKS * len(HELD))
 
 
 def signatures_of(batch: pa.RecordBatch) -> np.ndarray:
@@ -119,7 +122,7 @@ def near_duplicate_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     to Z; a shorter text is one shingle.  Texts without words have no shingles and no links.
 
     Documents with equal sets are one set from here on.  A multi-index join over 40 small minhash
-    values finds all sets whose signatures differ in fewer than 16 places, and most with up to 20;
+    values finds all sets whose signatures differ in up to MOST_DIFFERENCES places;
     links inside the clusters that this gives are then confirmed on the full sets.  A cluster is
     compared in pairs of blocks, so that no task holds more than two.
 

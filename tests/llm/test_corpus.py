@@ -71,6 +71,17 @@ def test_near_duplicates(docs, texts, words):
     assert near_duplicates.drop_near_duplicates(docs, words).count() == sum(x[2] for x in plain.near_duplicates(texts, words).values())
 
 
+def test_signatures_under_the_threshold_share_a_bucket():
+    rng = np.random.default_rng(4)
+    one = rng.integers(0, 1 << 16, near_duplicates.SIGNATURE, np.uint16)
+    for differences in range(near_duplicates.MOST_DIFFERENCES + 1):
+        spread = [n % near_duplicates.CHUNKS * near_duplicates.CHUNK_SIZE + n // near_duplicates.CHUNKS for n in range(differences)]
+        other = one.copy()
+        other[spread] ^= 1
+        a, b = near_duplicates.bucket_keys(np.stack([one, other]))
+        assert (a == b).any()
+
+
 def test_near_duplicates_stay_or_go_by_row(spark):
     base = [f"w{i}" for i in range(60)]
     near, other, third = " ".join(base[:-1]), " ".join(base[::-1]), " ".join(base[::2])

@@ -19,7 +19,7 @@ FOUND = ("n_words", "n_hit", "longest_match", "hits", "items")
 class BenchmarkWords:
     """The words of benchmark items as small numbers, and every suffix that starts a window."""
 
-    def __init__(self, ids: list[str], texts: list[str], window: int):
+    def __init__(self, ids: list[str | None], texts: list[str], window: int):
         words = split_words(pa.array(texts, pa.string()), NOT_ALPHANUMERIC, lower=True)
         self.vocabulary, codes = np.unique(words.hashes, return_inverse=True)
         left = words.last - np.arange(len(codes))
@@ -83,7 +83,7 @@ def scan_texts(part: pa.RecordBatch, bench: BenchmarkWords) -> pa.RecordBatch:
     for places, length, owners in matched_windows(words, bench):
         np.add.at(steps, places, 1)
         np.add.at(steps, places + length, -1)
-        names = [bench.ids[i] for i in np.unique(owners)]
+        names = [bench.ids[i] for i in np.unique(owners) if bench.ids[i] is not None]
         for text in np.unique(np.searchsorted(first, places, "right") - 1).tolist():
             items[text].update(names)
     hit = np.zeros(n + 2, bool)
@@ -109,8 +109,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, b
 
     docs needs text, benchmark item_id and text.  Words are runs of letters and digits, without
     case.  A match is `window` consecutive words of an item, or a whole shorter item; null and
-    empty texts have no words and match nothing, and items without an id are left out.  Items are
-    broadcast in blocks of about `block_bytes` of text.  Further blocks, if there are any, each
+    empty texts have no words and match nothing.  Items without an id match like others, but are not
+    listed.  Items are broadcast in blocks of about `block_bytes` of text.  Further blocks, if there are any, each
     take one more pass over a written copy, so a benchmark of any size fits.
 
     Adds n_words, n_hit (words inside matches), longest_match (words on end), hits (start and end
@@ -119,7 +119,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, b
     """
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
-    benchmark = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
+    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     out = docs.drop(*FOUND).select("*", *(F.lit(0).cast("long").alias(c) for c in FOUND[:3]),
                                    F.array().cast("array<long>").alias("hits"), F.array().cast("array<string>").alias("items"))
     for block in range(blocks):

@@ -86,7 +86,7 @@ def contamination(docs, items, window=13):
             for n in range(len(own) - size + 1):
                 if items_here := places.get(tuple(own[n:n + size])):
                     hit.update(range(n, n + size))
-                    found |= items_here
+                    found |= items_here - {"None"}  # items without an id are not listed
         out[i] = (len(own), len(hit), len(found), sha(",".join(sorted(found))), bool(hit) and 20 * len(hit) >= len(own))
     return out
 

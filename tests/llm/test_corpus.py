@@ -107,8 +107,8 @@ def test_connected_components(spark):
 
 
 def test_contamination(spark, docs, texts):
-    items = [(1, texts[-5][1]), (2, "One"), (3, None), (4, ""), (10, texts[9][1]), (11, "nowhere else")]
-    bench = spark.createDataFrame([*items, (None, "w1")], "item_id long, text string")
+    items = [(1, texts[-5][1]), (2, "One"), (3, None), (4, ""), (10, texts[9][1]), (11, "nowhere else"), (None, "w1")]
+    bench = spark.createDataFrame(items, "item_id long, text string")
     expected = plain.contamination(texts, items)
     for block_bytes in (1 << 20, 4000):  # one block and several
         found = contamination.benchmark_matches(docs, bench, block_bytes=block_bytes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,9 @@ from flatcast.llm.batches import lists
 from flatcast.llm.words import NOT_ALPHANUMERIC, Words, split_words, stretches
 from flatcast.session import materialize
 
-FOUND = ("n_words", "n_hit", "longest_match", "hits", "items")
+PLACE = ("longest_start", "longest_item", "item_start")
+FOUND = ("n_words", "n_hit", "longest_match", *PLACE, "hits", "items")
+UNKNOWN = 0xFFFFFFFF
 
 
 class BenchmarkWords:
@@ -38,6 +41,49 @@ class BenchmarkWords:
         order = np.lexsort((owner, back))
         self.owner, self.owners = owner[order], np.searchsorted(back[order], np.arange(len(self.low) + 1))
         self.shortest = int(size.min()) if len(size) else 0
+        # All items with a zero after each, so that no match goes on into the next one.
+        self.first = words.first + np.arange(len(words.first))
+        spelled = np.zeros(len(codes) + len(ids), np.int64)
+        spelled[np.arange(len(codes)) + np.repeat(np.arange(len(ids)), np.diff(words.first))] = codes + 1
+        self.spelled, self.suffixes = spelled.astype(">u4"), suffix_array(spelled)
+        self.raw = self.spelled.tobytes()
+
+    def spell(self, hashes: np.ndarray) -> np.ndarray:
+        """Words of a text as the items spell them."""
+        code = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
+        return np.where(self.vocabulary[code] == hashes, code + 1, UNKNOWN).astype(">u4")
+
+    def longest_match(self, part: np.ndarray, above: int) -> tuple[int, int, int] | None:
+        """Length, start and place in `spelled` of the longest run of words that an item has too, if longer than `above`."""
+        raw, start, best = part.tobytes(), 0, None
+        while start + above < len(part):
+            asked = raw[4 * start:4 * (start + above + 1)]
+            at = bisect_left(self.suffixes, asked, key=lambda s: self.raw[4 * s:4 * s + len(asked)])
+            place = int(self.suffixes[at]) if at < len(self.suffixes) else len(self.spelled)
+            if self.raw[4 * place:4 * place + len(asked)] != asked:
+                start += 1
+                continue
+            own, other = part[start:], self.spelled[place:place + len(part) - start]
+            differs = np.flatnonzero(own[:len(other)] != other)
+            above = int(differs[0]) if len(differs) else len(other)
+            best = above, start, place
+        return best
+
+
+def suffix_array(codes: np.ndarray) -> np.ndarray:
+    """The starts of all suffixes in sorted order, from ranks of prefixes that double in length."""
+    rank, size, order = codes, 1, np.arange(len(codes))
+    while len(codes):
+        after = np.full(len(codes), -1)
+        after[:-size] = rank[size:]
+        order = np.lexsort((after, rank))
+        new = (np.diff(rank[order]) != 0) | (np.diff(after[order]) != 0)
+        rank = np.empty_like(order)
+        rank[order] = np.concatenate([[0], np.cumsum(new)])
+        size *= 2
+        if new.all() or size >= len(codes):
+            break
+    return order
 
 
 def as_keys(rows: np.ndarray) -> np.ndarray:
@@ -80,12 +126,23 @@ def scan_texts(part: pa.RecordBatch, bench: BenchmarkWords) -> pa.RecordBatch:
         for start, end in zip(spans[::2], spans[1::2]):
             steps[first[text] + start] += 1
             steps[first[text] + end] -= 1
+    longest = part.column("longest_match").to_numpy().copy()
+    place = [part.column(name).to_pylist() for name in PLACE]
+
+    def note(text: int, length: int, *at) -> None:
+        longest[text] = length
+        for values, value in zip(place, at):
+            values[text] = value
+
     for places, length, owners in matched_windows(words, bench):
         np.add.at(steps, places, 1)
         np.add.at(steps, places + length, -1)
         names = [bench.ids[i] for i in np.unique(owners) if bench.ids[i] is not None]
-        for text in np.unique(np.searchsorted(first, places, "right") - 1).tolist():
+        texts, one = np.unique(np.searchsorted(first, places, "right") - 1, return_index=True)
+        for text, at in zip(texts.tolist(), places[one].tolist()):
             items[text].update(names)
+            if longest[text] < length < bench.window:  # a whole item
+                note(text, length, at - int(first[text]), bench.ids[owners[0]], 0)
     hit = np.zeros(n + 2, bool)
     hit[1:-1] = np.cumsum(steps)[:n] > 0
     edges = np.zeros(n + 1, bool)
@@ -93,12 +150,16 @@ def scan_texts(part: pa.RecordBatch, bench: BenchmarkWords) -> pa.RecordBatch:
     start = np.flatnonzero(hit[1:-1] & (~hit[:-2] | edges[:-1]))
     end = np.flatnonzero(hit[1:-1] & (~hit[2:] | edges[1:])) + 1
     text = np.searchsorted(first, start, "right") - 1
-    longest = np.zeros(len(items), np.int64)
-    np.maximum.at(longest, text, end - start)
+    for t, i, j in zip(text.tolist(), start.tolist(), end.tolist()):
+        above = max(int(longest[t]), bench.window - 1)
+        if j - i > above and len(bench.low) and (best := bench.longest_match(bench.spell(words.hashes[i:j]), above)):
+            item = int(np.searchsorted(bench.first, best[2], "right")) - 1
+            note(t, best[0], i + best[1] - int(first[t]), bench.ids[item], best[2] - int(bench.first[item]))
     spans = np.stack([start - first[text], end - first[text]], axis=1).ravel().astype(np.int64)
     found = {"n_words": pa.array(np.diff(first), pa.int64()),
              "n_hit": pa.array(np.bincount(text, end - start, len(items)).astype(np.int64)),
              "longest_match": pa.array(longest),
+             **{name: pa.array(values, part.schema.field(name).type) for name, values in zip(PLACE, place)},
              "hits": lists(spans, 2 * np.bincount(text, minlength=len(items))),
              "items": pa.array([sorted(x) for x in items], pa.list_(pa.string()))}
     return pa.RecordBatch.from_arrays([found.get(n, c) for n, c in zip(part.schema.names, part.columns)], part.schema.names)
@@ -113,14 +174,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, b
     listed.  Items are broadcast in blocks of about `block_bytes` of text.  Further blocks, if there are any, each
     take one more pass over a written copy, so a benchmark of any size fits.
 
-    Adds n_words, n_hit (words inside matches), longest_match (words on end), hits (start and end
-    word of each stretch of matches, one after another) and items (ids as text, sorted); columns
-    of these names are replaced.  Documents aren't shuffled.
+    Adds n_words, n_hit (words inside matches), longest_match (words on end that one item has too),
+    longest_start (its first word in the document), longest_item and item_start (where the item has
+    it), hits (start and end word of each stretch of matches, one after another) and items (ids as
+    text, sorted); columns of these names are replaced.  Documents aren't shuffled.
     """
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
     benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     out = docs.drop(*FOUND).select("*", *(F.lit(0).cast("long").alias(c) for c in FOUND[:3]),
+                                   *(F.lit(None).cast(kind).alias(c) for c, kind in zip(PLACE, ("long", "string", "long"))),
                                    F.array().cast("array<long>").alias("hits"), F.array().cast("array<string>").alias("items"))
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()

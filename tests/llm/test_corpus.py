@@ -117,6 +117,17 @@ def test_contamination(spark, docs, texts):
     assert contamination.drop_contaminated(docs, bench).count() == sum(not x[4] for x in expected.values())
 
 
+def test_longest_match_is_inside_one_item(spark):
+    words = [f"w{i}" for i in range(100)]
+    items = [(1, words[:30]), (2, words[30:70]), (3, ["so", "short"]), (4, words[70:])]
+    texts = [(1, ["x", *words[:70], "y"]), (2, ["x", *words[35:60], *words[5:20]]), (3, ["is", "so", "short"]), (4, ["nothing"])]
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(t)) for i, t in rows], f"{name} long, text string")
+    for block_bytes in (1 << 20, 100):  # one block and several
+        found = contamination.benchmark_matches(frame(texts, "doc_id"), frame(items, "item_id"), block_bytes=block_bytes)
+        assert by_id(found.select("doc_id", "n_hit", "longest_match", "longest_start", "longest_item", "item_start")) == {
+            1: (70, 40, 31, "2", 0), 2: (40, 25, 1, "2", 5), 3: (2, 2, 1, "3", 0), 4: (0, 0, None, None, None)}
+
+
 def test_token_store(docs, texts, tokenizer, tmp_path):
     from tokenizers import Tokenizer
     token_store.write_token_store(docs, f"file://{tmp_path}/store", tokenizer, end_id=2)

@@ -24,8 +24,8 @@ def pack_by_length(docs: DataFrame, tokenizer_path: str, end_id: int, longest: i
 
     docs: doc_id and text; a null text counts as empty, and repeated ids or rows stay separate
     documents.  Each document's ids end with `end_id`.  Every sequence holds one piece and no
-    padding, so equal lengths can be batched together: write the result partitioned by `length`
-    to get one bucket of sequences for each.
+    padding, so equal lengths can be batched together: the rows come in buckets of one length each,
+    and adaptive execution spreads a large bucket over many tasks.
 
     Returns doc_id, start (the document's ids before the piece), length, ids (little-endian
     unsigned 32-bit), doc_tokens (with the end id), sequence_id and offset (in the sequence,
@@ -54,4 +54,5 @@ def pack_by_length(docs: DataFrame, tokenizer_path: str, end_id: int, longest: i
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     pieces = docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long")
-    return pieces.select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return pieces.hint("rebalance", "length").sortWithinPartitions("length")

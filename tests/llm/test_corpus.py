@@ -156,6 +156,13 @@ def test_packing(docs, texts, tokenizer):
     assert got == expected and len({r.sequence_id for r in rows}) == len(rows)
 
 
+def test_packed_sequences_come_in_buckets(spark, tokenizer):
+    docs = spark.range(300).selectExpr("id as doc_id", "repeat('some words ', cast(id as int)) as text").repartition(4)
+    rows = packing.pack_by_length(docs, tokenizer, end_id=1, longest=64).select("length", F.spark_partition_id().alias("part")).collect()
+    runs = [r for n, r in enumerate(rows) if not n or r != rows[n - 1]]
+    assert len(runs) == len({r.length for r in rows}) == 7
+
+
 def test_sharding(docs, texts, tmp_path):
     rows = sharding.write_shuffled_shards(docs, f"file://{tmp_path}/a", shards=7, seed=5).collect()
     places = {(r.shard, r.slot): (r.doc_id, r.text) for r in rows}

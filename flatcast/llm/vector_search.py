@@ -11,17 +11,22 @@ from flatcast.session import materialize
 
 BLOCK = 2048
 LISTS = 2
-#: Whole-number components stay below this, so that scores fit 64 bits.
-LARGEST = 1 << 27
+#: Squared lengths stay below this, so that every score fits 64 bits, also times LISTS.
+LARGEST = 1 << 62
 
 
 def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """vec_id and v, each component times `scale`, rounded down.
 
-    Leaves out vectors that are null or hold a null, NaN, infinite or huge (2**27 and more) component.
+    Leaves out vectors that are null or hold a null, NaN or infinite component.  Fails on vectors so
+    long that a score could exceed 64 bits; a smaller `scale` makes room for them.
     """
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < LARGEST))
-    return vectors.where(usable).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v"))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
+    above = lambda x: F.abs(x.cast("double") * scale) + 1  # rounding down can add up to 1
+    length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + above(x) * above(x))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    too_long = F.raise_error(F.concat(F.lit("scores of this vector could exceed 64 bits: "), F.col("vec_id").cast("string")))
+    return vectors.where(usable).select("vec_id", F.when(usable & (length >= float(LARGEST)), too_long).otherwise(whole).alias("v"))
 
 
 def matrix(rows: pa.Table) -> np.ndarray:
@@ -106,7 +111,7 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
         rows = {"query": [], "found": [], "part": []}
         if len(left) and len(right):
             scores, query, ids = inner_products(matrix(left), matrix(right)), left["set_id"].to_numpy(), right["set_id"].to_numpy()
-            cutoff = left["cutoff"].combine_chunks().fill_null(-(1 << 62)).to_numpy()
+            cutoff = left["cutoff"].combine_chunks().fill_null(-(1 << 63)).to_numpy()
             i, j = np.nonzero(scores * LISTS >= cutoff[:, None])
             rows = {"query": query[i], "found": ids[j], "part": scores[i, j]}
         return pa.table({n: pa.array(x, pa.int64()) for n, x in rows.items()})

@@ -185,6 +185,16 @@ def test_vector_search(spark):
     assert vector_search.largest_products(few, few, k=5).count() == 6
 
 
+def test_vector_search_keeps_large_components(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    rows = [(0, [1.0, 0.5]), (1, [600000.0, 0.0]), (2, [2.0, 0.0]), (3, [-5e6, 1.0]), (50, [5e6, -1.0])]
+    vectors = vector_search.whole_vectors(frame(rows))
+    got = vector_search.largest_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in got.collect()} == plain.nearest(rows)
+    with pytest.raises(Exception, match="could exceed 64 bits: 7"):
+        vector_search.whole_vectors(frame([(7, [1e9])])).collect()
+
+
 def test_quality_model(spark):
     good = [(i, f"a calm line of text number {i}") for i in range(60)]
     bad = [(100 + i, f"BUY!! NOW!! {i}$$$") for i in range(60)]

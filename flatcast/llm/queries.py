@@ -8,8 +8,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatcast.llm import centroids
 from flatcast.llm.contamination import benchmark_matches, is_contaminated
+from flatcast.llm.filter_audit import audit_filters
 from flatcast.llm.line_dedup import drop_repeated_lines
+from flatcast.llm.mixing import mix_by_source
 from flatcast.llm.near_duplicates import near_duplicate_groups
 from flatcast.llm.packing import pack_by_length
 from flatcast.llm.quality import score_quality, train_quality_model
@@ -98,3 +101,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     scored = score_quality(docs.select("doc_id", "text"), train_quality_model(docs, labels.where(~held_out())))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to take each document so that sources weighing 5, 2, 1 and so on share all words."""
+    mixed = mix_by_source(table(spark, data_dir, "documents"), weights=(5, 2, 1), most=3)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings of 64 components in 16 clusters."""
+    return centroids.cluster_vectors(centroids.whole_vectors(table(spark, data_dir, "embeddings"), width=64, scale=64), k=16, rounds=3)

@@ -99,10 +99,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.request_job(spark, args.features, args.model, args.output, args.as_of, args.n, args.seed,
                          args.kafka_servers, args.kafka_topic, not args.unpriced)
     elif args.job == "score-stream":
-        queries = jobs.stream_scoring_job(spark, args.model, args.log, args.rejects, args.checkpoint, args.source,
-                                          args.kafka_servers, args.kafka_topic, args.interval, args.available_now)
-        for q in queries:
-            q.awaitTermination()
+        jobs.stream_scoring_job(spark, args.model, args.log, args.rejects, args.checkpoint, args.source,
+                                args.kafka_servers, args.kafka_topic, args.interval, args.available_now).awaitTermination()
 
 
 if __name__ == "__main__":

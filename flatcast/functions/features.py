@@ -82,10 +82,6 @@ def months_between_starts(later: Column | str, earlier: Column | str) -> Column:
     return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
 
 
-def date_label(date: Column | str, pattern: str = "yyyy-MM") -> Column:
-    return F.date_format(_col(date), pattern)
-
-
 def clamp(x: Column | str, low: float, high: float) -> Column:
     """Limit to ``[low, high]``; NULL stays NULL."""
     x = _col(x)

@@ -13,7 +13,10 @@ The jobs chain through files, in this order:
 9. ``score-stream`` topic, lag model        -> prediction log + reject report
 
 Outputs are written in parallel; only one-row reports and small previews are
-funnelled into a single file.
+funnelled into a single file.  A job that runs again with the same locations
+replaces its results: each run writes a new version, and readers take the
+newest complete one (see ``flatcast.sources.versions``).  All outputs of a run
+share the version's name, a model and its reports included.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from flatcast.plans.scenarios import price_scenarios
 from flatcast.session import spread_narrow
 from flatcast.sources import sinks, topic
 from flatcast.sources.batches import read_batches, union_batches
+from flatcast.sources.versions import new_version
 from flatcast.streaming import scoring
 
 
@@ -46,39 +50,40 @@ def ingest_job(spark: SparkSession, inputs: Sequence[str], output: str) -> DataF
     """
     cleaned = cleaning.clean_sales(spread_narrow(union_batches(read_batches(spark, inputs))))
     ordered = cleaned.orderBy("month", F.xxhash64(*cleaned.columns))
-    sinks.write_parquet(ordered, output.rstrip("/") + "/parquet")
-    written = spark.read.parquet(output.rstrip("/") + "/parquet")
-    sinks.write_csv(written.orderBy("month", F.xxhash64(*written.columns)), output.rstrip("/") + "/csv")
+    version = new_version()
+    written = spark.read.parquet(sinks.write_parquet(ordered, output.rstrip("/") + "/parquet", version))
+    sinks.write_csv(written.orderBy("month", F.xxhash64(*written.columns)), output.rstrip("/") + "/csv", version)
     return written
 
 
 def feature_job(spark: SparkSession, cleaned_path: str, output: str) -> DataFrame:
     """Derive the feature table from a cleaned sales table and write it as Parquet."""
-    features = enrich.derive_features(spark.read.parquet(cleaned_path))
-    sinks.write_parquet(features, output)
-    return spark.read.parquet(output)
+    return spark.read.parquet(sinks.write_parquet(enrich.derive_features(sinks.read_parquet(spark, cleaned_path)), output))
 
 
 def price_training_job(spark: SparkSession, features_path: str, model_path: str, report: str, **params) -> DataFrame:
-    """Train and save the price model; write the report, importances and a preview."""
-    features = spark.read.parquet(features_path)
-    model, summary = price.train_on(features, model_path, **params)
-    base = report.rstrip("/")
-    sinks.write_csv(summary, base + "/metrics", single_file=True)
-    sinks.write_csv(price.importance_table(spark, model), base + "/importance", single_file=True)
-    sinks.write_csv(price.preview(price.holdout_pairs(model, features)), base + "/preview", single_file=True)
+    """Train the price model; write the report, importances and a preview, then save the model.
+
+    The model comes last, so no model is ever in force without its report.
+    """
+    features = sinks.read_parquet(spark, features_path)
+    model, summary = price.fit_on(features, **params)
+    base, version = report.rstrip("/"), new_version()
+    sinks.write_csv(summary, base + "/metrics", version, single_file=True)
+    sinks.write_csv(price.importance_table(spark, model), base + "/importance", version, single_file=True)
+    sinks.write_csv(price.preview(price.holdout_pairs(model, features)), base + "/preview", version, single_file=True)
+    models.save_model(model, model_path, version)
     return summary
 
 
 def model_check_job(spark: SparkSession, features_path: str, model_path: str, report: str) -> DataFrame:
     """Reload the price model (an error when missing) and write holdout pairs and metrics."""
     model = models.load_model(model_path)
-    pairs = price.holdout_pairs(model, spark.read.parquet(features_path)).persist()
+    pairs, version = price.holdout_pairs(model, sinks.read_parquet(spark, features_path)).persist(), new_version()
     try:
-        sinks.write_csv(pairs, report.rstrip("/") + "/holdout")
-        metrics = regression_metrics(pairs).select("rmse", "r2")
-        sinks.write_csv(metrics, report.rstrip("/") + "/metrics", single_file=True)
-        return spark.read.option("header", True).option("inferSchema", True).csv(report.rstrip("/") + "/metrics")
+        sinks.write_csv(pairs, report.rstrip("/") + "/holdout", version)
+        sinks.write_csv(regression_metrics(pairs).select("rmse", "r2"), report.rstrip("/") + "/metrics", version, single_file=True)
+        return sinks.read_csv(spark, report.rstrip("/") + "/metrics")
     finally:
         pairs.unpersist()
 
@@ -88,38 +93,37 @@ def scenario_job(spark: SparkSession, features_path: str, model_path: str, outpu
                  step: str = "calendar") -> DataFrame:
     """Save scenarios, score them once and export the priced rows in three formats."""
     model = models.load_model(model_path)
-    features = spark.read.parquet(features_path)
+    features = sinks.read_parquet(spark, features_path)
     begin = start if start is not None else latest_month_start(features)
-    base = output.rstrip("/")
-    sinks.write_parquet(generate_scenarios(features, begin, months, samples_per_month, seed, step), base + "/scenarios")
-    priced = price_scenarios(spark.read.parquet(base + "/scenarios"), model).persist()
+    base, version = output.rstrip("/"), new_version()
+    written = sinks.write_parquet(generate_scenarios(features, begin, months, samples_per_month, seed, step), base + "/scenarios", version)
+    priced = price_scenarios(spark.read.parquet(written), model).persist()
     try:
-        sinks.write_parquet(priced, base + "/predictions_parquet")
-        sinks.write_csv(priced, base + "/predictions_csv")
-        sinks.write_json(priced, base + "/predictions_json")
+        sinks.write_csv(priced, base + "/predictions_csv", version)
+        sinks.write_json(priced, base + "/predictions_json", version)
+        return spark.read.parquet(sinks.write_parquet(priced, base + "/predictions_parquet", version))
     finally:
         priced.unpersist()
-    return spark.read.parquet(base + "/predictions_parquet")
 
 
 def lag_training_job(spark: SparkSession, features_path: str, model_path: str, report: str, **params) -> DataFrame:
-    """Train and save the lag model; write holdout pairs and four error metrics."""
-    rows = forecasting.lag_split_of(spark.read.parquet(features_path))
-    model = forecasting.train_on(rows, model_path, **params)
+    """Train the lag model; write holdout pairs and four error metrics, then save the model."""
+    rows, codes = forecasting.training_of(sinks.read_parquet(spark, features_path))
+    model, version = forecasting.fit_on(rows, **params), new_version()
     pairs = forecasting.holdout_of(model, rows).persist()
     try:
-        metrics = forecasting.holdout_metrics(pairs)
-        sinks.write_csv(metrics, report.rstrip("/") + "/metrics", single_file=True)
-        sinks.write_csv(pairs, report.rstrip("/") + "/holdout")
-        return metrics
+        sinks.write_csv(forecasting.holdout_metrics(pairs), report.rstrip("/") + "/metrics", version, single_file=True)
+        sinks.write_csv(pairs, report.rstrip("/") + "/holdout", version)
+        forecasting.save(model, codes, model_path, version)
+        return sinks.read_csv(spark, report.rstrip("/") + "/metrics")
     finally:
         pairs.unpersist()
 
 
 def forecast_job(spark: SparkSession, features_path: str, model_path: str, output: str, horizon: int = 24) -> DataFrame:
     """Write each eligible town's forecast as headered CSV sorted by town and month."""
-    model = models.load_model(model_path)
-    result = forecasting.forecast_of(model, spark.read.parquet(features_path), horizon)
+    folder = models.newest_model(model_path)
+    result = forecasting.forecast_of(models.load_model(folder), sinks.read_parquet(spark, features_path), forecasting.town_codes(spark, folder), horizon)
     sinks.write_csv(result.orderBy("town", "year_month"), output)
     return result
 
@@ -129,10 +133,10 @@ def backtest_job(spark: SparkSession, features_path: str, output: str, horizon:
 
     Trains a model of its own and saves none.
     """
-    base = output.rstrip("/")
-    sinks.write_parquet(forecasting.backtest_of(spark.read.parquet(features_path), horizon, **params), base + "/forecasts")
-    errors = forecasting.backtest_errors(spark.read.parquet(base + "/forecasts")).orderBy("step")
-    sinks.write_csv(errors, base + "/errors", single_file=True)
+    base, version = output.rstrip("/"), new_version()
+    written = sinks.write_parquet(forecasting.backtest_of(sinks.read_parquet(spark, features_path), horizon, **params), base + "/forecasts", version)
+    errors = forecasting.backtest_errors(spark.read.parquet(written)).orderBy("step")
+    sinks.write_csv(errors, base + "/errors", version, single_file=True)
     return errors
 
 
@@ -147,12 +151,13 @@ def request_job(spark: SparkSession, features_path: str, model_path: str, output
     request; its ``resale_price`` is the lag model's prediction with 5%
     seeded noise.  Messages go to a Kafka topic or to text files.
     """
-    features = spark.read.parquet(features_path)
+    features, folder = sinks.read_parquet(spark, features_path), models.newest_model(model_path)
+    codes = forecasting.town_codes(spark, folder)
     if priced:
-        sales = requests.priced_requests_of(features, models.load_model(model_path), n, seed, as_of)
+        sales = requests.priced_requests_of(features, models.load_model(folder), codes, n, seed, as_of)
         messages = encode_messages(sales, msg.REQUIRED_FIELDS + [msg.OPTIONAL_NUMBER])
     else:
-        messages = encode_messages(requests.requests_of(features, as_of), msg.REQUIRED_FIELDS)
+        messages = encode_messages(requests.requests_of(features, as_of, codes), msg.REQUIRED_FIELDS)
     if kafka_servers and kafka_topic:
         topic.publish_to_kafka(messages, kafka_servers, kafka_topic)
     elif output:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,23 +73,23 @@ def project_columns(df: DataFrame, cols: Sequence[str], rename: dict[str, str] |
     return df.select(*[F.col(c).alias(rename.get(c, c)) for c in cols])
 
 
-def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = REQUIRED_FIELDS) -> DataFrame:
-    """Drop rows with a NULL in any of ``subset`` (any column when None)."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
-
-
-def keep_complete(typed: DataFrame, subset: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
-    """Like :func:`drop_incomplete`, but each parsed value is computed once.
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows that meet a condition on parsed values, computing each value once.
 
     A plain filter on parsed columns is pushed below the parsing projection
-    and re-parses the fields it tests; here a generator emits one row for each
-    complete row and none for others, which the optimizer cannot move.  Columns
-    that nobody reads later are still pruned, down to the scan.
+    and parses the fields it tests again; here a generator emits one row for
+    each row to keep and none for others, which the optimizer cannot move.
+    Columns that nobody reads later are still pruned, down to the scan.
     """
+    return df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")).drop("_kept")
+
+
+def keep_complete(typed: DataFrame, subset: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
+    """Drop rows with a NULL in any of ``subset``."""
     complete = F.lit(True)
     for c in subset:
         complete = complete & F.col(c).isNotNull()
-    return typed.select("*", F.explode(F.when(complete, F.array(F.lit(True)))).alias("_complete")).drop("_complete")
+    return keep_where(typed, complete)
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatcast.functions import features as fx
-from flatcast.operators.cleaning import CLEAN_COLUMNS, normalize_types
+from flatcast.operators.cleaning import CLEAN_COLUMNS, keep_complete, normalize_types
 
 FEATURE_COLUMNS = CLEAN_COLUMNS + [
     "year", "month_num", "flat_age", "storey_low", "storey_high", "storey_median",
@@ -18,6 +18,8 @@ PRICE_INPUT_COLUMNS = [
     "town", "flat_type", "flat_model", "floor_area_sqm", "floor_area_log", "flat_age",
     "storey_median", "month_num", "year", "resale_price",
 ]
+# Those that a row must have; categories may be missing.
+PRICE_REQUIRED = ["floor_area_sqm", "floor_area_log", "flat_age", "storey_median"]
 
 
 def derive_features(cleaned: DataFrame, as_of_year: int = fx.AGE_AS_OF_YEAR) -> DataFrame:
@@ -56,5 +58,4 @@ def with_log_area(df: DataFrame) -> DataFrame:
 
 def price_model_rows(features: DataFrame) -> DataFrame:
     """Rows the price model trains and scores on: every numeric feature known."""
-    df = with_log_area(features).select(*PRICE_INPUT_COLUMNS)
-    return df.dropna(subset=["floor_area_sqm", "floor_area_log", "flat_age", "storey_median"])
+    return keep_complete(with_log_area(features).select(*PRICE_INPUT_COLUMNS), PRICE_REQUIRED)

@@ -17,7 +17,6 @@ a column may have more distinct values than the tree has bins.
 
 from __future__ import annotations
 
-import time
 from typing import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.session import materialize, spread_narrow
+from flatcast.sources.versions import mark_complete, names_in, new_version, newest
 
 PRICE_CATEGORIES = ["town", "flat_type", "flat_model"]
 PRICE_FEATURES = [
@@ -85,7 +85,7 @@ def fit(pipeline: Pipeline, train: DataFrame, spread: bool = True) -> PipelineMo
     return pipeline.fit(rows)
 
 
-# Models loaded or saved by this application, by location: reloading a
+# Models loaded or saved by this application, by folder: reloading a
 # 100-tree ensemble costs several Spark jobs, and analyses reuse models often.
 _LOADED: dict[tuple[str, str], PipelineModel] = {}
 
@@ -94,37 +94,38 @@ def _key(path: str) -> tuple[str, str]:
     return SparkSession.active().sparkContext.applicationId, path.rstrip("/")
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Save a model in a new folder under ``path``, named for the time, and return that folder.
+def save_model(model: PipelineModel, path: str, version: str | None = None, **tables: DataFrame) -> str:
+    """Save a model, with small tables that belong to it, as the newest version of ``path``; return its folder.
 
-    Models saved there before stay as they are.
+    The version counts once all of it is saved.
     """
-    folder = f"{path.rstrip('/')}/{time.time_ns():020d}"
+    folder = f"{path.rstrip('/')}/{version or new_version()}"
     model.save(folder)
-    _LOADED[_key(path)] = model
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+    mark_complete(SparkSession.active(), folder)
+    _LOADED[_key(folder)] = model
     return folder
 
 
-def load_model(path: str) -> PipelineModel:
-    """Load the newest model saved under ``path``, or the one that ``path`` itself holds.
+def newest_model(path: str) -> str:
+    """The folder of the newest model saved under ``path``, or of the one that ``path`` itself holds.
 
-    A missing one is a FileNotFoundError; any other fault is raised as it is.
+    A missing one is a FileNotFoundError.
     """
     spark = SparkSession.active()
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
-    if not names:
+    folder = newest(spark, path)
+    if "metadata" not in names_in(spark, folder):
         raise FileNotFoundError(f"no saved model at {path}")
-    return PipelineModel.load(path if "metadata" in names else f"{path.rstrip('/')}/{max(names)}")
+    return folder
 
 
-def load_model_cached(path: str) -> PipelineModel:
-    """Like :func:`load_model`, reusing a model this application already loaded or saved there."""
-    key = _key(path)
-    if key not in _LOADED:
-        _LOADED[key] = load_model(path)
-    return _LOADED[key]
+def load_model(path: str) -> PipelineModel:
+    """Load the newest model saved under ``path``, or reuse it if this application has loaded or saved it."""
+    folder = newest_model(path)
+    if _key(folder) not in _LOADED:
+        _LOADED[_key(folder)] = PipelineModel.load(folder)
+    return _LOADED[_key(folder)]
 
 
 def score(model: PipelineModel, df: DataFrame, features: Sequence[str] | None = None,

@@ -57,10 +57,8 @@ def stream_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_scoring(spark: SparkSession, data_dir: str, scorer, kind: str) -> DataFrame:
     run = fresh_run_folder(spark, data_dir, kind)
-    queries = scoring.start_scoring(read_topic_stream(spark, data_dir), scorer, run + "/log", run + "/rejects",
-                                    run + "/checkpoint", available_now=True)
-    for q in queries:
-        q.awaitTermination()
+    scoring.start_scoring(read_topic_stream(spark, data_dir), scorer, run + "/log", run + "/rejects",
+                          run + "/checkpoint", available_now=True).awaitTermination()
     return scoring.read_log(spark, run + "/log")
 
 

@@ -38,27 +38,45 @@ def panel_of(features: DataFrame) -> DataFrame:
     return materialize(pn.monthly_panel(features))
 
 
-def lag_split_of(features: DataFrame) -> DataFrame:
-    """Lag training rows of a feature table with their ordered ``split`` side, written once."""
+def training_of(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lag training rows of a feature table with their ordered ``split`` side, and the codes of all its towns."""
     panel = panel_of(features)
-    return materialize(pn.ordered_split(pn.lag_training_set(panel, pn.alphabetical_codes(panel))))
+    codes = materialize(pn.alphabetical_codes(panel))
+    return materialize(pn.ordered_split(pn.lag_training_set(panel, codes))), codes
 
 
-def start_state_of(features: DataFrame) -> DataFrame:
-    panel = panel_of(features)
-    return pn.forecast_start_state(panel, pn.alphabetical_codes(panel))
+def lag_split_of(features: DataFrame) -> DataFrame:
+    return training_of(features)[0]
 
 
-def train_on(rows: DataFrame, path: str, **params) -> PipelineModel:
-    """Fit the lag model on the train side of the split rows and save it.
+def start_state_of(features: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """Each town's starting state, with the given town codes or those of the feature table."""
+    return pn.forecast_start_state(panel_of(features), codes)
 
-    The town codes it was trained with are saved with it, so later runs can
-    see which code each town had even if new towns appear.
-    """
+
+def fit_on(rows: DataFrame, **params) -> PipelineModel:
+    """Fit the lag model on the train side of the split rows."""
     # The panel is bounded by towns x months, so its rows stay where they are.
-    model = models.fit(models.lag_pipeline(**params), rows.where(F.col("split") == "train"), spread=False)
-    folder = models.save_model(model, path)
-    rows.select("town", "town_index").distinct().write.parquet(folder + "/town_codes")
+    return models.fit(models.lag_pipeline(**params), rows.where(F.col("split") == "train"), spread=False)
+
+
+def save(model: PipelineModel, codes: DataFrame, path: str, version: str | None = None) -> str:
+    """Save the lag model with the town codes that it was trained with.
+
+    The model knows towns by these codes only, and one new town shifts the codes of all that follow it in
+    the alphabet.  So whoever scores with the model takes the codes from :func:`town_codes`.
+    """
+    return models.save_model(model, path, version, town_codes=codes)
+
+
+def town_codes(spark: SparkSession, path: str) -> DataFrame:
+    """The town codes of the newest lag model saved under ``path``."""
+    return spark.read.parquet(models.newest_model(path) + "/town_codes")
+
+
+def train_on(rows: DataFrame, codes: DataFrame, path: str, **params) -> PipelineModel:
+    model = fit_on(rows, **params)
+    save(model, codes, path)
     return model
 
 
@@ -75,13 +93,14 @@ def holdout_metrics(pairs: DataFrame) -> DataFrame:
                     F.col("mape").alias("MAPE (%)"))
 
 
-def forecast_of(model: PipelineModel, features: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    steps = forecast.recursive_forecast(start_state_of(features), scorer(model), horizon)
+def forecast_of(model: PipelineModel, features: DataFrame, codes: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Forecasts of a feature table's towns; ``codes`` are the model's.  Prices of towns without a code are NULL."""
+    steps = forecast.recursive_forecast(start_state_of(features, codes), scorer(model), horizon)
     return steps.select("year_month", "town", "resale_price")
 
 
 def train_model(spark: SparkSession, data_dir: str, path: str | None = None, **params) -> PipelineModel:
-    return train_on(lag_split_of(tables.sale_features(spark, data_dir)), path or model_path(spark, data_dir), **params)
+    return train_on(*training_of(tables.sale_features(spark, data_dir)), path or model_path(spark, data_dir), **params)
 
 
 def training_report(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -93,17 +112,23 @@ def training_report(rows: DataFrame, model: PipelineModel) -> DataFrame:
 
 def train_lag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the lag model; report split sizes and holdout errors."""
-    rows = lag_split_of(tables.sale_features(spark, data_dir))
-    return training_report(rows, train_on(rows, model_path(spark, data_dir)))
+    rows, codes = training_of(tables.sale_features(spark, data_dir))
+    return training_report(rows, train_on(rows, codes, model_path(spark, data_dir)))
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved lag model of this data location, trained first if absent."""
+def saved_folder(spark: SparkSession, data_dir: str) -> str:
+    """The folder of this data location's lag model, trained first if absent."""
+    path = model_path(spark, data_dir)
     with BUILD_LOCK:
         try:
-            return models.load_model_cached(model_path(spark, data_dir))
+            return models.newest_model(path)
         except FileNotFoundError:
-            return train_model(spark, data_dir)
+            train_model(spark, data_dir, path)
+            return models.newest_model(path)
+
+
+def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    return models.load_model(saved_folder(spark, data_dir))
 
 
 def scorer(model: PipelineModel):
@@ -129,7 +154,8 @@ def lag_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_town_prices(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """Each eligible town's monthly mean price ``horizon`` months ahead, from the lag model."""
-    return forecast_of(saved_model(spark, data_dir), tables.sale_features(spark, data_dir), horizon)
+    folder = saved_folder(spark, data_dir)
+    return forecast_of(models.load_model(folder), tables.sale_features(spark, data_dir), town_codes(spark, folder), horizon)
 
 
 def backtest_of(features: DataFrame, horizon: int = HORIZON, **params) -> DataFrame:

@@ -7,8 +7,8 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatcast.operators import models, profiles
 from flatcast.operators import panel as pn
-from flatcast.operators import profiles
 from flatcast.operators.requests import (REQUEST_COLUMNS, encode_messages, perturb_values,
                                         sample_with_replacement, scoring_requests)
 from flatcast.operators.scenarios import latest_month_start
@@ -37,14 +37,17 @@ def sample_latest_sales(spark: SparkSession, data_dir: str, n: int | None = None
     return sample_with_replacement(latest, size, seed)
 
 
-def requests_of(features: DataFrame, as_of: Column | str | datetime.date | None = None) -> DataFrame:
-    """One request per latest-month sale of a feature table, by default as of day 1 of the next month."""
+def requests_of(features: DataFrame, as_of: Column | str | datetime.date | None = None, codes: DataFrame | None = None) -> DataFrame:
+    """One request per latest-month sale of a feature table, by default as of day 1 of the next month.
+
+    ``codes`` are the town codes of the model that will score them, by default those of the feature table.
+    """
     panel = materialize(pn.monthly_panel(features))
     newest = panel.select(F.max("year_month")).scalar()
     day = as_of if as_of is not None else F.add_months(newest, 1)
     latest = profiles.latest_month_rows(features, latest=newest)
     return scoring_requests(latest.select(*LATEST_MONTH_COLUMNS), pn.latest_lags(panel),
-                            pn.alphabetical_codes(panel), day)
+                            pn.alphabetical_codes(panel) if codes is None else codes, day)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +79,14 @@ def publish_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_messages(requests(spark, data_dir))
 
 
-def priced_requests_of(features: DataFrame, model, n: int | None = None, seed: int = SEED,
+def priced_requests_of(features: DataFrame, model, codes: DataFrame, n: int | None = None, seed: int = SEED,
                        as_of: Column | str | datetime.date | None = None) -> DataFrame:
     """Requests for ``n`` seeded draws of latest-month sales, priced for publishing.
 
     Each request's ``resale_price`` is the lag model's prediction times
     ``1 + N(0, 0.05)``, rounded to cents: a simulated observed price.  The
-    noise is keyed by the draw number, so it survives retries.
+    noise is keyed by the draw number, so it survives retries.  ``codes`` are
+    the model's town codes.
     """
     panel = materialize(pn.monthly_panel(features))
     newest = panel.select(F.max("year_month")).scalar()
@@ -90,14 +94,15 @@ def priced_requests_of(features: DataFrame, model, n: int | None = None, seed: i
     size = n if n is not None else latest.count()
     drawn = sample_with_replacement(latest, size, seed)
     day = as_of if as_of is not None else latest_month_start(features)
-    reqs = scoring_requests(drawn, pn.latest_lags(panel), pn.alphabetical_codes(panel), day, carry=("draw",))
+    reqs = scoring_requests(drawn, pn.latest_lags(panel), codes, day, carry=("draw",))
     priced = perturb_values(forecasting.scorer(model)(reqs), "prediction", "resale_price", seed=seed, key="draw")
     return priced.select("draw", *REQUEST_COLUMNS, "resale_price")
 
 
 def priced_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap draws of latest-month sales as requests with a simulated observed price."""
-    return priced_requests_of(tables.sale_features(spark, data_dir), forecasting.saved_model(spark, data_dir))
+    folder = forecasting.saved_folder(spark, data_dir)
+    return priced_requests_of(tables.sale_features(spark, data_dir), models.load_model(folder), forecasting.town_codes(spark, folder))
 
 
 def score_latest_sales_with_lag_model(spark: SparkSession, data_dir: str) -> DataFrame:

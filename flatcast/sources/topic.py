@@ -76,5 +76,5 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) ->
 
 
 def publish_to_files(messages: DataFrame, path: str) -> None:
-    """Write messages as text files, one message per line, to a new folder; an existing one is an error."""
-    messages.select(F.col("value").cast("string").alias("value")).write.text(path)
+    """Append messages to a folder of text files, one message per line."""
+    messages.select(F.col("value").cast("string").alias("value")).write.mode("append").text(path)

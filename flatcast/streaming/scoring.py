@@ -1,11 +1,15 @@
 """Validating, decoding and scoring the message stream.
 
-All steps are stateless projections, so the same functions serve batch and
-streaming DataFrames.  The scoring job writes two checkpointed file sinks:
-the prediction log (accepted messages with their prediction) and a report of
-rejected messages with their reason.  File sinks commit each micro-batch
-atomically through their metadata log, so a restart from the checkpoint
-neither loses nor repeats rows, and a bad message never stops the stream.
+Checks, decoding and scoring are stateless projections, so the same functions
+serve batch and streaming DataFrames.  The scoring job parses each message
+once and writes two outputs from it: the prediction log (accepted messages
+with their prediction) and a report of rejected messages with their reason.
+A bad message never stops the stream.
+
+Each micro-batch has a folder of its own in either output.  A batch that was
+interrupted is repeated with the same messages; what it had completed stays,
+and what it had not is written anew and read instead.  So a stop at any point,
+also between the two writes, neither loses nor repeats a row.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flatcast.functions import messages as msg
+from flatcast.sources import sinks
+from flatcast.sources.versions import MARKER, matching
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -64,57 +70,64 @@ def decode_events(topic: DataFrame) -> DataFrame:
                        *msg.decoded_fields(_parsed())])
 
 
-def rejected_events(topic: DataFrame) -> DataFrame:
-    return _emit_when(with_checks(topic), ~F.col("accepted"), [F.col(c) for c in REJECT_COLUMNS])
+def _log_rows(decoded: DataFrame, scorer: Scorer) -> DataFrame:
+    return scorer(decoded).select(*msg.REQUIRED_FIELDS, msg.OPTIONAL_NUMBER,
+                                  F.bround(F.col("prediction"), 2).alias("predicted_resale_price"))
 
 
 def score_events(topic: DataFrame, scorer: Scorer) -> DataFrame:
     """Log rows for accepted messages: echoed fields and the rounded prediction."""
-    decoded = decode_events(topic).drop("partition", "offset", "append_time")
-    scored = scorer(decoded)
-    return scored.select(*msg.REQUIRED_FIELDS, msg.OPTIONAL_NUMBER,
-                         F.bround(F.col("prediction"), 2).alias("predicted_resale_price"))
+    return _log_rows(decode_events(topic).drop("partition", "offset", "append_time"), scorer)
 
 
-def _csv_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None) -> StreamingQuery:
-    writer = (df.writeStream.format("csv").outputMode("append")
-              .option("header", True).option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("path", path).option("checkpointLocation", checkpoint)
-              .trigger(**trigger))
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write rows as headered CSV, unless an earlier attempt has done so completely."""
+    if not matching(rows.sparkSession, f"{folder}/*/{MARKER}"):
+        sinks.write_csv(rows, folder)
 
 
 def start_scoring(stream: DataFrame, scorer: Scorer, log_path: str, rejects_path: str, checkpoint: str,
-                  interval: str = "10 seconds", available_now: bool = False) -> list[StreamingQuery]:
-    """Start the prediction log and the reject report as two checkpointed queries.
+                  interval: str = "10 seconds", available_now: bool = False) -> StreamingQuery:
+    """Start one query that appends to the prediction log and to the reject report.
 
     ``available_now`` processes everything available, then stops (catch-up
     runs and tests); otherwise a micro-batch runs every ``interval``.
     """
+    def write(batch: DataFrame, number: int) -> None:
+        # The query keeps its id over restarts from one checkpoint; a new checkpoint starts a new series of batches.
+        name = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number:020d}"
+        parsed = with_checks(batch).select(*REJECT_COLUMNS, "accepted", F.struct(*msg.decoded_fields(_parsed())).alias("message")).persist()
+        try:
+            write_once(_log_rows(parsed.where("accepted").select("message.*"), scorer), f"{log_path.rstrip('/')}/{name}")
+            write_once(parsed.where(~F.col("accepted")).select(*REJECT_COLUMNS), f"{rejects_path.rstrip('/')}/{name}")
+        finally:
+            parsed.unpersist()
+
     trigger = {"availableNow": True} if available_now else {"processingTime": interval}
-    log = _csv_sink(score_events(stream, scorer), log_path, checkpoint.rstrip("/") + "/log", trigger, None)
-    rejects = _csv_sink(rejected_events(stream), rejects_path, checkpoint.rstrip("/") + "/rejects", trigger, None)
-    return [log, rejects]
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The committed rows of a prediction log (uncommitted files are ignored).
+def _complete_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """All rows of the complete batches of a log or report, each batch once.
 
-    The log writes NULL as nothing and empty text as ``""``.  The reader takes
+    The files write NULL as nothing and empty text as ``""``.  The reader takes
     what stands for NULL as a value too, so it gets one that no text has.
     """
-    return (spark.read.schema(LOG_SCHEMA).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("nullValue", "\u0000").option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(log_path))
+    attempts = [marker.rsplit("/", 1)[0] for marker in matching(spark, f"{path.rstrip('/')}/*/*/*/{MARKER}")]
+    batches = {attempt.rsplit("/", 1)[0]: attempt for attempt in attempts}
+    if not batches:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).option("multiLine", True).option("nullValue", "\u0000").option("emptyValue", "")
+    return sinks.csv_format(reader).csv(list(batches.values()))
+
+
+def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The rows of a prediction log."""
+    return _complete_batches(spark, log_path, LOG_SCHEMA)
 
 
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
-    return (spark.read.schema("partition int, offset long, reason string, field string")
-            .option("header", True).csv(rejects_path))
+    return _complete_batches(spark, rejects_path, "partition int, offset long, reason string, field string")
 
 
 def drain_to_parquet(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:

@@ -117,10 +117,8 @@ def test_stream_log_equals_batch_and_survives_restart(spark, sf_small, scratch_d
     run = os.path.join(scratch_dir, "run")
 
     def run_once():
-        qs = scoring.start_scoring(read_topic_folder_stream(spark, source), weighted_lag_rule, run + "/log",
-                                   run + "/rejects", run + "/checkpoint", available_now=True)
-        for q in qs:
-            q.awaitTermination()
+        scoring.start_scoring(read_topic_folder_stream(spark, source), weighted_lag_rule, run + "/log",
+                              run + "/rejects", run + "/checkpoint", available_now=True).awaitTermination()
 
     run_once()
     first = scoring.read_log(spark, run + "/log").count()
@@ -163,11 +161,40 @@ def test_log_keeps_texts(spark, scratch_dir):
     # Town names made up to hold all that CSV treats in a special way.
     towns = ["", None, 'A "B", EAST', "x\\", " pad ", "two\nlines"]
     rows = spark.createDataFrame([(str(i), t) + (1.0,) * 12 for i, t in enumerate(towns)], scoring.LOG_SCHEMA)
-    source, run = os.path.join(scratch_dir, "rows"), os.path.join(scratch_dir, "run")
-    rows.write.parquet(source)
-    stream = spark.readStream.schema(scoring.LOG_SCHEMA).parquet(source)
-    scoring._csv_sink(stream, run + "/log", run + "/checkpoint", {"availableNow": True}, None).awaitTermination()
-    assert [r.town for r in scoring.read_log(spark, run + "/log").orderBy("timestamp").collect()] == towns
+    scoring.write_once(rows, scratch_dir + "/log/query/0")
+    scoring.write_once(rows, scratch_dir + "/log/query/0")
+    assert [r.town for r in scoring.read_log(spark, scratch_dir + "/log").orderBy("timestamp").collect()] == towns
+
+
+def test_stop_between_log_and_rejects_loses_and_repeats_nothing(spark, odd_dir, scratch_dir, monkeypatch):
+    run, write = os.path.join(scratch_dir, "run"), scoring.write_once
+    for n in range(3):
+        read_topic(spark, odd_dir).where(F.col("offset") % 3 == n).write.parquet(f"{scratch_dir}/topic/{n}")
+
+    def run_once():
+        stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(scratch_dir + "/topic/*")
+        scoring.start_scoring(stream, weighted_lag_rule, run + "/log", run + "/rejects", run + "/checkpoint", available_now=True).awaitTermination()
+
+    def stops(rows, folder):
+        if "/rejects/" in folder:
+            raise InterruptedError("stopped before the rejects")
+        write(rows, folder)
+
+    monkeypatch.setattr(scoring, "write_once", stops)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped before the rejects"):
+            run_once()
+    monkeypatch.setattr(scoring, "write_once", write)
+    run_once()
+    log, batch = scoring.read_log(spark, run + "/log"), scoring.score_events(read_topic(spark, odd_dir), weighted_lag_rule)
+    assert log.count() == batch.count() and log.exceptAll(batch).count() == 0
+    checks = scoring.validate_events(read_topic(spark, odd_dir)).where("not accepted").select(*scoring.REJECT_COLUMNS)
+    rejects = scoring.read_rejects(spark, run + "/rejects")
+    assert rejects.count() == checks.count() > 0 and rejects.exceptAll(checks).count() == 0
+    # The log is kept when a new series of batches starts from a new checkpoint.
+    scoring.start_scoring(spark.readStream.schema(TOPIC_SCHEMA).parquet(scratch_dir + "/topic/*"), weighted_lag_rule, run + "/log", run + "/rejects",
+                          run + "/new-checkpoint", available_now=True).awaitTermination()
+    assert scoring.read_log(spark, run + "/log").count() == 2 * batch.count()
 
 
 def test_accuracy_per_town_and_date(spark):

@@ -7,10 +7,12 @@ are exercised by the registered analyses.
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flatcast.operators import enrich, models
 from flatcast.plans import forecasting, price, tables
+from flatcast.sources import sinks
 
 SMALL = {"maxIter": 8, "maxDepth": 5}
 
@@ -48,7 +50,7 @@ def test_model_beats_the_mean(features, trained):
 def test_reload_gives_same_predictions(features, trained):
     path, model, _ = trained
     before = price.holdout_pairs(model, features)
-    after = price.holdout_pairs(models.load_model(path), features)
+    after = price.holdout_pairs(PipelineModel.load(models.newest_model(path)), features)
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
 
 
@@ -84,20 +86,27 @@ def test_split_ignores_partitioning(features):
 
 def test_lag_model_holdout_and_forecast(spark, features, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("lag") / "model")
-    split = forecasting.lag_split_of(features)
-    model = forecasting.train_on(split, path, **SMALL)
+    split, codes = forecasting.training_of(features)
+    model = forecasting.train_on(split, codes, path, **SMALL)
     n_test = split.where(F.col("split") == "test").count()
     pairs = forecasting.holdout_of(model, split)
     report = forecasting.training_report(split, model).first()
     assert (report.n_train, report.n_test) == (split.count() - n_test, n_test) and report.r2 > 0.5
     assert pairs.count() == n_test
     assert pairs.where(F.col("Predicted").isNull()).count() == 0
-    fc = forecasting.forecast_of(model, features, horizon=24)
+    fc = forecasting.forecast_of(model, features, codes, horizon=24)
     start = forecasting.start_state_of(features)
     per_town = fc.groupBy("town").agg(F.count(F.lit(1)).alias("n"), F.min("year_month").alias("first"))
     checked = per_town.join(start, "town")
     assert checked.count() == start.count()
     assert checked.where((F.col("n") != 24) | (F.col("first") != F.add_months("last_month", 1))).count() == 0
+    # A town made up to come first in the alphabet shifts no other town's code.
+    town = start.first().town
+    more = features.union(features.where(F.col("town") == town).withColumn("town", F.lit("AAA")))
+    again = forecasting.forecast_of(model, more, forecasting.town_codes(spark, path), horizon=2).collect()
+    assert [r.resale_price for r in again if r.town == "AAA"] == [None, None]
+    before = {(r.town, r.year_month): r.resale_price for r in fc.collect()}
+    assert all(math.isclose(r.resale_price, before[r.town, r.year_month], rel_tol=1e-9) for r in again if r.town != "AAA")
     # Made-up requests: one complete, one with an unknown price per square metre.
     reqs = spark.createDataFrame(
         [(1.0e5, 1.1e5, 1.2e5, 90.0, 30.0, 5.0, 5000.0, 7, 2025, 1), (1.0e5, 1.1e5, 1.2e5, 90.0, 30.0, 5.0, None, 7, 2025, 1)],
@@ -116,7 +125,7 @@ def test_backtest_sees_no_later_price(spark, features, tmp_path):
     changed.write.parquet(str(tmp_path / "changed"))
     errors = {r.step: r for r in jobs.backtest_job(spark, str(tmp_path / "changed"), str(tmp_path / "out"), **SMALL).collect()}
     before = {(r.town, r.year_month): r for r in found.collect()}
-    after = {(r.town, r.year_month): r for r in spark.read.parquet(str(tmp_path / "out/forecasts")).collect()}
+    after = {(r.town, r.year_month): r for r in sinks.read_parquet(spark, str(tmp_path / "out/forecasts")).collect()}
     assert before and before.keys() == after.keys()
     panel = {(r.town, r.year_month): r.resale_price for r in forecasting.panel_of(features).collect()}
     for key, row in before.items():

@@ -9,9 +9,8 @@ from flatcast import jobs
 from flatcast.functions import features
 from flatcast.operators import metrics, models
 from flatcast.operators.sampling import weighted_pick
-from flatcast.sources import sinks, topic
+from flatcast.sources import sinks, topic, versions
 from flatcast.sources.batches import read_csv_batch
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
@@ -23,13 +22,13 @@ STREETS = ['A "B", EAST', "x\\", "C, D", "plain"]
 def test_csv_round_trip(spark, scratch_dir):
     rows = spark.createDataFrame([(str(i), s, "9") for i, s in enumerate(STREETS)], "id string, street string, price string")
     sinks.write_csv(rows, scratch_dir + "/csv", single_file=True)
-    assert {(r.id, r.street, r.price) for r in read_csv_batch(spark, scratch_dir + "/csv").collect()} == {(str(i), s, "9") for i, s in enumerate(STREETS)}
-    assert list(pd.read_csv(glob.glob(scratch_dir + "/csv/*.csv")[0])["street"]) == STREETS
+    assert {(r.id, r.street, r.price) for r in read_csv_batch(spark, versions.newest(spark, scratch_dir + "/csv")).collect()} == {(str(i), s, "9") for i, s in enumerate(STREETS)}
+    assert list(pd.read_csv(glob.glob(scratch_dir + "/csv/*/*.csv")[0])["street"]) == STREETS
 
 
 def test_json_sink_keeps_nulls(spark, scratch_dir):
     sinks.write_json(spark.createDataFrame([(1, None)], "a int, b string"), scratch_dir + "/json")
-    assert "".join(open(f).read() for f in glob.glob(scratch_dir + "/json/*.json")) == '{"a":1,"b":null}\n'
+    assert "".join(open(f).read() for f in glob.glob(scratch_dir + "/json/*/*.json")) == '{"a":1,"b":null}\n'
 
 
 def test_extreme_lease_year_has_no_age(spark):
@@ -56,14 +55,21 @@ def test_weighted_pick_gives_each_draw_once(spark, reuse):
         spark.conf.set("spark.sql.exchange.reuse", before)
 
 
-def test_existing_results_are_never_replaced(spark, scratch_dir):
-    first, second = (spark.createDataFrame([(x,)], "value string") for x in ("first", "second"))
-    for write in (sinks.write_parquet, sinks.write_csv, sinks.write_json, topic.publish_to_files):
-        path = f"{scratch_dir}/{write.__name__}"
-        write(first, path)
-        with pytest.raises(AnalysisException):
-            write(second, path)
-    assert spark.read.parquet(scratch_dir + "/write_parquet").first().value == "first"
+def test_newest_complete_version_counts(spark, scratch_dir):
+    one, two = (spark.createDataFrame([(x,)], "value string") for x in ("one", "two"))
+    old = sinks.write_parquet(one, scratch_dir + "/out")
+    reader = sinks.read_parquet(spark, scratch_dir + "/out")
+    sinks.write_parquet(two, scratch_dir + "/out")
+    two.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch_dir}/out/{versions.new_version()}")  # as if it had stopped early
+    assert sinks.read_parquet(spark, scratch_dir + "/out").first().value == "two"
+    assert reader.first().value == spark.read.parquet(old).first().value == "one"
+    assert sinks.read_parquet(spark, old).first().value == "one"  # a plain table is its own version
+
+
+def test_messages_are_appended(spark, scratch_dir):
+    for text in ("one", "two"):
+        topic.publish_to_files(spark.createDataFrame([(text,)], "value string"), scratch_dir + "/topic")
+    assert {r.value for r in spark.read.text(scratch_dir + "/topic").collect()} == {"one", "two"}
 
 
 def test_newest_model_is_loaded_and_older_ones_stay(spark, scratch_dir):
@@ -83,7 +89,7 @@ def test_damaged_model_is_an_error_of_its_own(spark, scratch_dir):
 
 def test_ingest_reads_replaced_files(spark, scratch_dir):
     header = "month,town,flat_type,block,street_name,storey_range,floor_area_sqm,flat_model,lease_commence_date,resale_price\n"
-    for n in (1, 3):
+    for n in (1, 3):  # the same output each time
         with open(scratch_dir + "/batch.csv", "w") as f:
             f.write(header + '2001-0%d,ALPHA,3 ROOM,1,"A ""B"", EAST",01 TO 03,60,Old,1980,100000\n' % n * n)
-        assert {(r.street_name, r.resale_price) for r in jobs.ingest_job(spark, [scratch_dir + "/batch.csv"], f"{scratch_dir}/out{n}").collect()} == {('A "B", EAST', 100000.0)}
+        assert {(r.street_name, r.resale_price) for r in jobs.ingest_job(spark, [scratch_dir + "/batch.csv"], scratch_dir + "/out").collect()} == {('A "B", EAST', 100000.0)}

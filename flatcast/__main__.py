@@ -45,11 +45,25 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output", required=True)
     s.add_argument("--horizon", type=int, default=24)
 
-    s = sub.add_parser("backtest", help="errors of town forecasts over the last known months")
+    s = sub.add_parser("forecast-ranges", help="24-month town forecast with 80%% ranges")
     s.add_argument("--features", required=True)
+    s.add_argument("--model", required=True)
     s.add_argument("--output", required=True)
     s.add_argument("--horizon", type=int, default=24)
 
+    for name, what in (("backtest", "town forecasts"), ("backtest-price", "the price model")):
+        s = sub.add_parser(name, help=f"errors of {what} over the last known months")
+        s.add_argument("--features", required=True)
+        s.add_argument("--output", required=True)
+        s.add_argument("--horizon", type=int, default=24)
+
+    s = sub.add_parser("town-lags", help="keep each town's newest monthly prices up to date while sales arrive")
+    s.add_argument("--source", required=True, help="folder holding the raw batch tables")
+    s.add_argument("--output", required=True)
+    s.add_argument("--checkpoint", required=True)
+    s.add_argument("--interval", default="10 minutes")
+    s.add_argument("--available-now", action="store_true")
+
     s = sub.add_parser("requests", help="publish scoring requests")
     s.add_argument("--features", required=True)
     s.add_argument("--model", required=True)
@@ -71,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--kafka-topic", default=None)
     s.add_argument("--interval", default="10 seconds")
     s.add_argument("--available-now", action="store_true")
+    s.add_argument("--once-within", default=None, metavar="TIME", help="leave out copies of a message that follow it within this time, e.g. '7 days'")
     return p
 
 
@@ -95,12 +110,19 @@ def main(argv: list[str] | None = None) -> None:
         jobs.forecast_job(spark, args.features, args.model, args.output, args.horizon)
     elif args.job == "backtest":
         jobs.backtest_job(spark, args.features, args.output, args.horizon).show()
+    elif args.job == "forecast-ranges":
+        jobs.range_job(spark, args.features, args.model, args.output, args.horizon)
+    elif args.job == "backtest-price":
+        jobs.price_backtest_job(spark, args.features, args.output, args.horizon).show()
+    elif args.job == "town-lags":
+        jobs.town_lag_job(spark, args.source, args.output, args.checkpoint, args.interval, args.available_now).awaitTermination()
     elif args.job == "requests":
         jobs.request_job(spark, args.features, args.model, args.output, args.as_of, args.n, args.seed,
                          args.kafka_servers, args.kafka_topic, not args.unpriced)
     elif args.job == "score-stream":
         jobs.stream_scoring_job(spark, args.model, args.log, args.rejects, args.checkpoint, args.source,
-                                args.kafka_servers, args.kafka_topic, args.interval, args.available_now).awaitTermination()
+                                args.kafka_servers, args.kafka_topic, args.interval, args.available_now,
+                                args.once_within).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -36,9 +36,10 @@ from flatcast.plans import forecasting, price, requests
 from flatcast.plans.scenarios import price_scenarios
 from flatcast.session import spread_narrow
 from flatcast.sources import sinks, topic
-from flatcast.sources.batches import read_batches, union_batches
+from flatcast.sources.batches import read_batches, stream_table_batches, union_batches
 from flatcast.sources.versions import new_version
 from flatcast.streaming import scoring
+from flatcast.streaming.lags import follow_town_lags
 
 
 def ingest_job(spark: SparkSession, inputs: Sequence[str], output: str) -> DataFrame:
@@ -140,6 +141,30 @@ def backtest_job(spark: SparkSession, features_path: str, output: str, horizon:
     return errors
 
 
+def range_job(spark: SparkSession, features_path: str, model_path: str, output: str, horizon: int = 24, **params) -> DataFrame:
+    """Write each eligible town's forecast with its 80% range as headered CSV.
+
+    The ranges come from a backtest, which trains a model of its own; the saved one stays as it is.
+    """
+    folder, features = models.newest_model(model_path), sinks.read_parquet(spark, features_path)
+    forecasts = forecasting.forecast_of(models.load_model(folder), features, forecasting.town_codes(spark, folder), horizon)
+    ranges = forecasting.with_ranges(forecasts, forecasting.backtest_of(features, horizon, **params))
+    sinks.write_csv(ranges.orderBy("town", "year_month"), output)
+    return ranges
+
+
+def price_backtest_job(spark: SparkSession, features_path: str, output: str, horizon: int = 24, **params) -> DataFrame:
+    """Write the price model's errors in each of the last known months, when trained on the months before them."""
+    errors = price.backtest_of(sinks.read_parquet(spark, features_path), horizon, **params)
+    sinks.write_csv(errors.orderBy("step"), output, single_file=True)
+    return errors
+
+
+def town_lag_job(spark: SparkSession, source_dir: str, output: str, checkpoint: str, interval: str = "10 minutes", available_now: bool = False):
+    """Keep a table of each town's newest monthly prices up to date while files of sales arrive."""
+    return follow_town_lags(stream_table_batches(spark, source_dir), output, checkpoint, interval, available_now)
+
+
 def request_job(spark: SparkSession, features_path: str, model_path: str, output: str | None = None,
                 as_of: str | datetime.date | None = None, n: int | None = None, seed: int = 42,
                 kafka_servers: str | None = None, kafka_topic: str | None = None, priced: bool = True) -> DataFrame:
@@ -167,11 +192,13 @@ def request_job(spark: SparkSession, features_path: str, model_path: str, output
 
 def stream_scoring_job(spark: SparkSession, model_path: str, log_path: str, rejects_path: str, checkpoint: str,
                        source_dir: str | None = None, kafka_servers: str | None = None,
-                       kafka_topic: str | None = None, interval: str = "10 seconds", available_now: bool = False):
+                       kafka_topic: str | None = None, interval: str = "10 seconds", available_now: bool = False,
+                       once_within: str | None = None):
     """Score the topic into a prediction log; fails at start when the model is missing.
 
     The source is a Kafka topic or a folder of topic files (new files are
-    picked up as they arrive).
+    picked up as they arrive).  With ``once_within``, such as ``7 days``,
+    copies that follow a message within that time are left out.
     """
     model = models.load_model(model_path)
     if kafka_servers and kafka_topic:
@@ -180,5 +207,7 @@ def stream_scoring_job(spark: SparkSession, model_path: str, log_path: str, reje
         stream = topic.read_topic_folder_stream(spark, source_dir)
     else:
         raise ValueError("give a topic folder or Kafka servers and topic")
+    if once_within:
+        stream = scoring.without_resends(stream, once_within)
     return scoring.start_scoring(stream, forecasting.scorer(model), log_path, rejects_path, checkpoint,
                                  interval=interval, available_now=available_now)

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.operators import forecast
+from flatcast.operators.drift import input_drift
+from flatcast.operators.models import LAG_MODEL_FEATURES
 from flatcast.plans import forecasting, tables
 from flatcast.session import fresh_run_folder
-from flatcast.sources.topic import read_topic_stream
+from flatcast.sources.topic import read_topic, read_topic_stream
 from flatcast.streaming import scoring
 
 
@@ -55,6 +57,24 @@ def stream_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_accuracy(score_event_stream(spark, data_dir))
 
 
+def merge_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted message once, with how often and when it was sent.
+
+    Copies can lie any time apart, so the stream keeps no state: it appends accepted messages to files, each
+    exactly once, and copies are merged when these are read.
+    """
+    run = fresh_run_folder(spark, data_dir, "messages")
+    stream = scoring.accepted_messages(read_topic_stream(spark, data_dir))
+    return scoring.merge_copies(scoring.drain_to_parquet(stream, run + "/out", run + "/checkpoint"))
+
+
+def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the messages of each month have moved away from the rows the lag model was trained on."""
+    rows = forecasting.lag_split_of(tables.sale_features(spark, data_dir)).where("split = 'train'")
+    sent = scoring.decode_events(read_topic(spark, data_dir)).withColumn("period", F.trunc(F.to_utc_timestamp("append_time", F.current_timezone()), "MM"))
+    return input_drift(sent, rows, LAG_MODEL_FEATURES).select(F.col("period").alias("month"), "feature", F.col("inputs").alias("messages"), "outside", "drift")
+
+
 def run_scoring(spark: SparkSession, data_dir: str, scorer, kind: str) -> DataFrame:
     run = fresh_run_folder(spark, data_dir, kind)
     scoring.start_scoring(read_topic_stream(spark, data_dir), scorer, run + "/log", run + "/rejects",

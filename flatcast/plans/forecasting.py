@@ -13,7 +13,7 @@ therefore optimistic and are not a measure of forecast accuracy.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatcast.functions import features as fx
@@ -191,6 +191,29 @@ def backtest_town_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_of(tables.sale_features(spark, data_dir))
 
 
+def with_ranges(forecasts: DataFrame, backtest: DataFrame) -> DataFrame:
+    """Give each forecast the range that held the actual price in four of five backtest cases of its step.
+
+    The width of a step's range is the smallest backtest miss that 4 (n + 1) / 5 of its n misses don't
+    exceed; so many of n + 1 cases being alike, the next one lies inside with that chance.  With too few
+    cases for that, there is no range.
+    """
+    miss = F.when(F.col("predicted") == 0, float("inf")).otherwise(F.abs(F.try_divide("actual", "predicted") - 1))
+    ordered = Window.partitionBy("step").orderBy("miss")
+    ranked = backtest.where("predicted is not null").select("step", miss.alias("miss")).select(
+        "step", "miss", F.row_number().over(ordered).alias("k"), F.count("*").over(Window.partitionBy("step")).alias("cases"))
+    widths = ranked.groupBy("step").agg(F.max("cases").alias("cases"), F.max(F.when(F.col("k") == F.ceil(4 * (F.col("cases") + 1) / 5), F.col("miss"))).alias("width"))
+    steps = forecasts.withColumn("step", F.row_number().over(Window.partitionBy("town").orderBy("year_month")))
+    return steps.join(widths, "step", "left").select(
+        "year_month", "town", "step", "resale_price", (F.col("resale_price") * (1 - F.col("width"))).alias("low"),
+        (F.col("resale_price") * (1 + F.col("width"))).alias("high"), F.coalesce("cases", F.lit(0)).cast("long").alias("cases"), "width")
+
+
+def forecast_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each town's 24-month forecast with a range that should hold the actual price in 80% of cases."""
+    return with_ranges(forecast_town_prices(spark, data_dir), backtest_town_forecasts(spark, data_dir))
+
+
 def forecast_with_weighted_lags(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """The recursive forecast with the fixed weighted-lag rule, with each step's features."""
     return forecast.recursive_forecast(series.start_state(spark, data_dir), forecast.weighted_lag_rule, horizon)

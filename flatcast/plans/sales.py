@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import string
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from flatcast.operators import cleaning, enrich, profiles
 from flatcast.operators.price_index import quality_adjusted_index
+from flatcast.operators.spelling import usual_spellings
 from flatcast.plans import tables
 from flatcast.plans.tables import BASE_CTES, CLEANED_SQL, RAW_SQL, TYPED_SQL, sql_decimal, sql_month, with_ctes
 from flatcast.sources.batches import RAW_COLUMNS
@@ -164,16 +162,8 @@ FROM features""")
 
 
 def unify_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of a town, flat type and flat model with the usual spelling of its category.
-
-    Spellings are of one category when they differ only in the case of A to Z and in spaces.  The
-    usual one has the most sales; ties go to the first in binary order.
-    """
-    features = tables.sale_features(spark, data_dir).select("town", "flat_type", "flat_model")
-    counts = features.unpivot([], ["town", "flat_type", "flat_model"], "column", "value").where("value is not null").groupBy("column", "value").agg(F.count("*").alias("rows"))
-    folded = F.translate(F.trim(F.regexp_replace("value", " +", " ")), string.ascii_uppercase, string.ascii_lowercase)
-    by_use = Window.partitionBy("column", folded).orderBy(F.desc("rows"), "value")
-    return counts.select("column", "value", "rows", F.first("value").over(by_use).alias("usual"))
+    """Each spelling of a town, flat type and flat model with the usual spelling of its category."""
+    return usual_spellings(tables.sale_features(spark, data_dir), ["town", "flat_type", "flat_model"])
 
 
 UNIFY_CATEGORY_SPELLINGS_SQL = with_ctes(*BASE_CTES, """counts AS (

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from flatcast.operators import panel as pn
 from flatcast.plans import tables
+from flatcast.session import fresh_run_folder
+from flatcast.sources import sinks
+from flatcast.sources.batches import stream_table_batches
+from flatcast.streaming.lags import follow_town_lags
 from flatcast.plans.tables import CODES_SQL, LAG_TRAINING_SQL, LAGGED_SQL, PANEL_CTES, with_ctes
 
 
@@ -107,6 +111,13 @@ def latest_town_lags(spark: SparkSession, data_dir: str) -> DataFrame:
         "town", "last_month", "lag_1", "lag_2", "lag_3")
 
 
+def followed_town_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lags, kept by a stream that reads all sales as they would arrive."""
+    run = fresh_run_folder(spark, data_dir, "lags")
+    follow_town_lags(stream_table_batches(spark, data_dir), run + "/out", run + "/checkpoint", available_now=True).awaitTermination()
+    return sinks.read_parquet(spark, run + "/out")
+
+
 LATEST_TOWN_LAGS_SQL = with_ctes(*PANEL_CTES, NEWEST_SQL, select="""
 SELECT town, max(year_month) AS last_month,
        max(resale_price) FILTER (WHERE rn = 1) AS lag_1,

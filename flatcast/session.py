@@ -107,6 +107,11 @@ def fresh_run_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
     return dataset_folder(spark, data_dir, "runs", f"{kind}-{uuid.uuid4().hex[:12]}")
 
 
+def broadcast_if_small(df, limit: int = 16 << 20):
+    """Mark a materialized table for broadcast if it is small; a larger one is joined by a shuffle."""
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df
+
 
 def materialize(df):
     """Write a small intermediate result to the shared checkpoint folder.

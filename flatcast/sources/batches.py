@@ -73,6 +73,17 @@ def read_table_batches(spark: SparkSession, data_dir: str,
     return [normalize_headers(spark.read.parquet(f"{data_dir.rstrip('/')}/{t}.parquet")) for t in tables]
 
 
+def stream_table_batches(spark: SparkSession, data_dir: str, tables: Sequence[str] = BATCH_TABLES, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The raw batch tables as one stream of text columns; files added later are picked up."""
+    streams = []
+    for table in tables:
+        path = f"{data_dir.rstrip('/')}/{table}.parquet"
+        # A stream's path must be a folder or a pattern; this pattern matches the table's own name only.
+        streams.append(normalize_headers(spark.readStream.schema(spark.read.parquet(path).schema)
+                                         .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path[:-1] + "[t]")))
+    return union_batches(streams)
+
+
 def read_batches(spark: SparkSession, inputs: Sequence[str]) -> list[DataFrame]:
     """Batches from a mix of CSV (``.csv`` files, folders or globs) and Parquet paths."""
     out = []

@@ -70,6 +70,26 @@ def decode_events(topic: DataFrame) -> DataFrame:
                        *msg.decoded_fields(_parsed())])
 
 
+def accepted_messages(topic: DataFrame) -> DataFrame:
+    """Accepted messages as text, with their append time."""
+    return _emit_when(with_checks(topic), F.col("accepted"), [F.col("value").cast("string").alias("message"), F.col("timestamp").alias("sent")])
+
+
+def merge_copies(messages: DataFrame) -> DataFrame:
+    """Each distinct message with its number of deliveries and the first and last time it was sent."""
+    return messages.groupBy("message").agg(F.count("*").alias("deliveries"), F.min("sent").alias("first_sent"), F.max("sent").alias("last_sent"))
+
+
+def without_resends(stream: DataFrame, within: str) -> DataFrame:
+    """A topic stream without copies of a message that came up to ``within`` (such as ``7 days``) before.
+
+    The state holds a digest of each message for that long, so it stays bounded while the stream runs on.
+    Copies further apart stay.
+    """
+    keyed = stream.withColumn("_digest", F.unhex(F.sha2("value", 256))).withWatermark("timestamp", within)
+    return keyed.dropDuplicatesWithinWatermark(["_digest"]).drop("_digest")
+
+
 def _log_rows(decoded: DataFrame, scorer: Scorer) -> DataFrame:
     return scorer(decoded).select(*msg.REQUIRED_FIELDS, msg.OPTIONAL_NUMBER,
                                   F.bround(F.col("prediction"), 2).alias("predicted_resale_price"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,22 @@ def with_row_key(docs: DataFrame, name: str, id_col: str, text_col: str) -> Data
     return docs.withColumn(name, F.xxhash64(id_col, text_col))
 
 
+def with_columns_apart(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator on doc_id and text name its own columns freely, whatever else the documents hold.
+
+    The other columns go through it under names of no meaning and get theirs back afterwards.  One that has
+    the name of a column the operator adds is replaced by it.
+    """
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        names = {c if c in ("doc_id", "text") else f"other column {i}": c for i, c in enumerate(docs.columns)}
+        result = operator(docs.toDF(*names), *args, **kwargs)
+        added = {c.lower() for c in result.columns if c not in names}
+        kept = [c for c in result.columns if c not in names or names[c].lower() not in added]
+        return result.select(*(f"`{c}`" for c in kept)).toDF(*(names.get(c, c) for c in kept))
+    return run
+
+
 def extended(df: DataFrame, columns: str) -> StructType:
     """The frame's schema with more columns, given as DDL."""
     return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])

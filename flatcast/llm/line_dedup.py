@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatcast.llm.batches import extended, with_row_key
+from flatcast.llm.batches import extended, with_columns_apart, with_row_key
 from flatcast.llm.repeats import contains, repeated_hashes
 
 
@@ -23,6 +23,7 @@ def digest(key: bytes) -> bytes:
     return blake2b(key, digest_size=16).digest()
 
 
+@with_columns_apart
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False, filter_bits: int = 27) -> DataFrame:
     """Drop every line whose key occurs in at least `min_docs` documents; join the others by line feeds.
 
@@ -55,7 +56,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
                 yield pa.RecordBatch.from_arrays([part.column("_row").take(at), part.column("doc_id").take(at), pa.array([found[i] for i in kept], pa.binary())],
                                                  ["_row", "doc_id", "line"])
 
-    keyed = with_row_key(docs.drop("n_lines", "n_dropped"), "_row", "doc_id", "text")
+    keyed = with_row_key(docs, "_row", "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     lines = keyed.select("_row", "doc_id", "text").mapInArrow(suspects, f"_row long, doc_id {kind}, line binary")
     # Rows equal in id and text have equal keys, so it does no harm that they share what is dropped.

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatcast.llm.batches import groups, with_row_key
+from flatcast.llm.batches import groups, with_columns_apart, with_row_key
 from flatcast.llm.components import connected_components
 from flatcast.llm.repeats import contains, repeated_hashes
 from flatcast.llm.words import SECOND_BASE, WHITE_SPACE, mix, range_hashes, runs, split_words, stretches
@@ -201,6 +201,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     return rows.select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
+@with_columns_apart
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each group, with the smallest id that the group has.
 
@@ -211,10 +212,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     judged = rows.groupBy("_row").agg(F.max(F.col("_row") == F.col("first._row")).alias("stays"), F.count("*").alias("n"))
     judged = materialize(judged.where("not stays or n > 1").select("_row", "stays"))
     keyed = with_row_key(docs, "_row", "doc_id", "text")
-    kept = keyed.join(judged.select("_row"), "_row", "left_anti").select(*docs.columns)
+    kept = keyed.join(judged.select("_row"), "_row", "left_anti").drop("_row")
     repeated = judged.where("stays").select("_row")
     if repeated.isEmpty():
         return kept
     # Each task hands on one of the equal rows that it has, so a row may be repeated any number of times.
-    one = keyed.join(repeated, "_row", "left_semi").groupBy("_row").agg(F.first(F.struct(*docs.columns)).alias("row"))
+    one = keyed.join(repeated, "_row", "left_semi").groupBy("_row").agg(F.first(F.struct(*(f"`{c}`" for c in docs.columns))).alias("row"))
     return kept.union(one.select("row.*"))

@@ -6,8 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from flatcast.llm.batches import extended
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_shuffled_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_mb: int = 16) -> DataFrame:
@@ -21,7 +20,7 @@ def write_shuffled_shards(docs: DataFrame, path: str, shards: int, seed: int = 0
     Writes Parquet to the new folder `path` in one subfolder for each shard, and returns it as a table
     with shard and slot (the row's place in its shard, from 0), which replace columns of these names.
     """
-    spark, docs = docs.sparkSession, docs.drop("shard", "slot", "_bucket", "_place")
+    spark, docs = docs.sparkSession, docs.drop("shard", "slot")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shards, -(-total // (bucket_mb << 20)))
     bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).cast("int")
@@ -31,18 +30,20 @@ def write_shuffled_shards(docs: DataFrame, path: str, shards: int, seed: int = 0
     before = spark.sparkContext.broadcast(np.cumsum(counts) - counts)
 
     def shuffle(rows: pa.Table) -> pa.Table:
-        number = rows["_bucket"][0].as_py()
-        order = np.lexsort([rows[c].to_numpy() for c in ("_tie", "_hash")])  # the same whatever order rows arrive in
+        number = rows["bucket"][0].as_py()
+        order = np.lexsort([rows[c].to_numpy() for c in ("tie", "hash")])  # the same whatever order rows arrive in
         rng = np.random.default_rng([seed, number])
         for i in range(len(order) - 1, 0, -1):
             j = rng.integers(i + 1)
             order[i], order[j] = order[j], order[i]
         place = pa.array(before.value[number] + np.arange(len(order)))
-        return rows.take(pa.array(order)).drop_columns(["_bucket", "_hash", "_tie"]).append_column("_place", place)
+        return rows.select(["doc"]).take(pa.array(order)).append_column("place", place)
 
-    keyed = docs.select("*", bucket.alias("_bucket"), F.xxhash64("doc_id", "text").alias("_hash"), F.xxhash64(*_hashable(docs)).alias("_tie"))
-    shuffled = keyed.groupBy("_bucket").applyInArrow(shuffle, extended(docs, "_place long"))
-    dealt = shuffled.select(*docs.columns, F.expr(f"_place div {shards}").alias("slot"), F.expr(f"int(_place % {shards})").alias("shard"))
+    # The row travels as one column, so that its own columns may have any names.
+    keyed = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("doc"), bucket.alias("bucket"), F.xxhash64("doc_id", "text").alias("hash"), F.xxhash64(*_hashable(docs)).alias("tie"))
+    schema = StructType([keyed.schema["doc"], StructField("place", LongType())])
+    shuffled = keyed.groupBy("bucket").applyInArrow(shuffle, schema)
+    dealt = shuffled.select("doc.*", F.expr(f"place div {shards}").alias("slot"), F.expr(f"int(place % {shards})").alias("shard"))
     dealt.write.partitionBy("shard").parquet(path)
     return spark.read.schema(dealt.schema).parquet(path)
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatcast.llm.batches import extended, with_row_key
+from flatcast.llm.batches import extended, with_columns_apart, with_row_key
 from flatcast.llm.repeats import contains, repeated_hashes
 from flatcast.llm.words import (SECOND_BASE, SEQUENCE_BASE, WHITE_SPACE, Words, mix, range_hashes, runs, split_words,
                                 stretches)
@@ -111,6 +111,7 @@ def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from found_spans(ids[later], rows[later], start[later], np.ones(len(later), np.int64), names)
 
 
+@with_columns_apart
 def drop_repeated_passages(docs: DataFrame, window: int = 20, filter_bits: int = 27) -> DataFrame:
     """Remove every word inside a run of `window` words that also starts earlier in the corpus.
 
@@ -131,7 +132,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, filter_bits: int =
             yield blocks(split_words(batch.column("text")[i:j], WHITE_SPACE), window)[3]
 
     shared = repeated_hashes(docs.select("text"), anchors_of, filter_bits)
-    keyed = with_row_key(docs.drop("n_words", "n_removed", "spans"), "_row", "doc_id", "text")
+    keyed = with_row_key(docs, "_row", "doc_id", "text")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[list[np.ndarray]] = []

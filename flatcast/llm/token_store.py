@@ -171,5 +171,6 @@ def read_token_store(keys: DataFrame, path: str) -> DataFrame:
                                                      ["doc_id", "start", "ids"])
 
     located = keys.select("doc_id").distinct().mapInArrow(locate, schema)
-    placed = located.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    # The rows are small, but what is read for them isn't: with a number given, adaptive execution leaves the tasks apart.
+    placed = located.repartition(max(1, len(shards)), "shard").sortWithinPartitions("shard", "doc_id")
     return placed.mapInArrow(read, f"doc_id {keys.schema['doc_id'].dataType.simpleString()}, start long, ids binary")

@@ -75,8 +75,9 @@ def exact_scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """For each query, the k vectors with the largest inner products, itself excepted; ties go to smaller ids.
 
-    queries: vec_id, rows of `vectors`; vectors: vec_id (not null, distinct) and v, as whole_vectors gives
-    them.  Equal vectors are searched as one, of which the k + 1 smallest ids can count.
+    queries: vec_id, rows of `vectors`; vectors: vec_id and v, as whole_vectors gives them.  Rows without an
+    id take no part; of several vectors of an id, the smallest counts.  Equal vectors are searched as one, of
+    which the k + 1 smallest ids can count.
 
     A score is the sum of partial scores from `LISTS` lists.  First, each list's best entries are gathered
     and scored in full; a query's k-th best of them is a score that its results reach.  An entry that
@@ -86,6 +87,7 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
     Returns query_id, rank (from 1), vec_id and score, with fewer ranks if there are fewer vectors.
     """
     by_vector = Window.partitionBy("v").orderBy("vec_id")
+    vectors = vectors.where("vec_id is not null").groupBy("vec_id").agg(F.min("v").alias("v"))
     sets = materialize(vectors.withColumn("n", F.row_number().over(by_vector)).where(F.col("n") <= k + 1)
                        .groupBy("v").agg(F.min("vec_id").alias("set_id"), F.sort_array(F.collect_list("vec_id")).alias("ids")))
     asked = materialize(vectors.join(queries.select("vec_id").distinct(), "vec_id").join(sets, "v").select(F.col("vec_id").alias("query_id"), F.col("set_id").alias("query")))

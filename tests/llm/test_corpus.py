@@ -195,6 +195,26 @@ def test_vector_search_keeps_large_components(spark):
         vector_search.whole_vectors(frame([(7, [1e9])])).collect()
 
 
+def test_vector_search_with_odd_ids(spark):
+    rows = [(None, [9.0]), (0, [1.0]), (0, [1.0]), (1, [2.0]), (1, [2.0]), (2, [3.0]), (2, [-3.0])]
+    vectors = vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), scale=1)
+    found = vector_search.largest_products(vectors.where("vec_id = 0 or vec_id is null"), vectors, k=5)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 1, 2), (0, 2, 2, -3)]
+
+
+def test_columns_may_have_any_name(spark, texts, tmp_path):
+    names = ["_row", "_hash", "_TIE", "bucket", "place", "doc", "a.b", "line", "_lines", "Spans", "id", "set_id"]
+    plain_docs = spark.createDataFrame(texts, "doc_id long, text string")
+    docs = plain_docs.select("doc_id", *(F.concat(F.lit(n), "doc_id").alias(n) for n in names), "text")
+    kept = [n for n in names if n != "Spans"]
+    for operator in (line_dedup.drop_repeated_lines, substrings.drop_repeated_passages, near_duplicates.drop_near_duplicates,
+                     lambda d: sharding.write_shuffled_shards(d, f"file://{tmp_path}/{len(d.columns)}", 3)):
+        found, expected = operator(docs), operator(plain_docs)
+        assert by_id(found.select("doc_id", "text")) == by_id(expected.select("doc_id", "text"))
+        assert all(r[n] == f"{n}{r.doc_id}" for r in found.select("doc_id", *(F.col(f"`{n}`") for n in kept)).collect() for n in kept)
+        assert len({c.lower() for c in found.columns}) == len(found.columns)
+
+
 def test_quality_model(spark):
     good = [(i, f"a calm line of text number {i}") for i in range(60)]
     bad = [(100 + i, f"BUY!! NOW!! {i}$$$") for i in range(60)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flatcast.llm.batches import extended, with_columns_apart, with_row_key
 from flatcast.llm.repeats import contains, repeated_hashes
+from flatcast.session import broadcast_if_small, materialize
 
 
 def line_keys(text: str | None) -> list[bytes]:
@@ -61,7 +62,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
     lines = keyed.select("_row", "doc_id", "text").mapInArrow(suspects, f"_row long, doc_id {kind}, line binary")
     # Rows equal in id and text have equal keys, so it does no harm that they share what is dropped.
     frequent = lines.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "_row")).alias("first")).where(F.col("n") >= min_docs)
-    frequent = frequent.select("line", F.col("first._row").alias("first"))
+    # As a rule they are few and go to all tasks, so that the documents with one very common line needn't meet in one.
+    frequent = broadcast_if_small(materialize(frequent.select("line", F.col("first._row").alias("first"))))
     dropped = (lines.join(frequent, "line").groupBy("_row")
                .agg(F.collect_set(F.struct("line", (F.col("first") == F.col("_row")).alias("first"))).alias("_lines")))
 

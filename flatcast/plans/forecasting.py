@@ -206,7 +206,7 @@ def with_ranges(forecasts: DataFrame, backtest: DataFrame) -> DataFrame:
     steps = forecasts.withColumn("step", F.row_number().over(Window.partitionBy("town").orderBy("year_month")))
     return steps.join(widths, "step", "left").select(
         "year_month", "town", "step", "resale_price", (F.col("resale_price") * (1 - F.col("width"))).alias("low"),
-        (F.col("resale_price") * (1 + F.col("width"))).alias("high"), F.coalesce("cases", F.lit(0)).cast("long").alias("cases"), "width")
+        (F.col("resale_price") * (1 + F.col("width"))).alias("high"), F.coalesce("cases", F.lit(0)).cast("long").alias("cases"))
 
 
 def forecast_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

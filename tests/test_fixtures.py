@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flatcast import jobs
 from flatcast.operators import enrich, forecast
 from flatcast.operators import panel as pn
+from flatcast.sources import sinks
 
 FIRST_BATCH = """month,town,flat_type,block,street_name,storey_range,floor_area_sqm,flat_model,lease_commence_date,resale_price
 2017-01,ALPHA,3 ROOM,1,A ST,10 TO 12,69.5,M,1980,278000
@@ -37,8 +38,8 @@ def test_dirty_batches_clean_and_derive(spark, scratch_dir):
     out = os.path.join(scratch_dir, "cleaned")
     cleaned = jobs.ingest_job(spark, paths, out)
     assert cleaned.count() == 6
-    assert spark.read.option("header", True).csv(out + "/csv").count() == 6
-    months = [r.month for r in spark.read.parquet(out + "/parquet").collect()]
+    assert sinks.read_csv(spark, out + "/csv").count() == 6
+    months = [r.month for r in sinks.read_parquet(spark, out + "/parquet").collect()]
     assert months == sorted(months)
     got = sorted((r.month, r.storey_median, r.area_category, r.flat_age, r.price_per_sqm)
                  for r in enrich.derive_features(cleaned).collect())
@@ -95,7 +96,7 @@ def test_jobs_chain(spark, sf_small, scratch_dir):
     assert features.count() == cleaned.count()
     jobs.lag_training_job(spark, base + "/features", base + "/lag_model", base + "/lag_report", maxIter=3, maxDepth=3)
     fc = jobs.forecast_job(spark, base + "/features", base + "/lag_model", base + "/forecast")
-    written = spark.read.option("header", True).csv(base + "/forecast")
+    written = sinks.read_csv(spark, base + "/forecast")
     assert written.count() == fc.count() > 0
     msgs = jobs.request_job(spark, base + "/features", base + "/lag_model", base + "/messages")
     assert spark.read.text(base + "/messages").count() == msgs.count() > 0

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatcast.session import materialize
 
-BLOCK = 2048
+#: Queries and vectors that are multiplied in one go.
+BLOCK = 1024
 LISTS = 2
+#: Components of queries that are broadcast at once (16 MB), and of vectors for each task.
+QUERY_COMPONENTS = 1 << 21
+TASK_COMPONENTS = 1 << 23
 #: Squared lengths stay below this, so that every score fits 64 bits, also times LISTS.
 LARGEST = 1 << 62
 
@@ -29,12 +37,11 @@ def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     return vectors.where(usable).select("vec_id", F.when(usable & (length >= float(LARGEST)), too_long).otherwise(whole).alias("v"))
 
 
-def matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors of a table as rows; shorter ones end in zeros."""
-    found = rows["v"].to_pylist()
-    out = np.zeros((len(found), max(map(len, found))), np.int64)
-    for i, v in enumerate(found):
-        out[i, :len(v)] = v
+def matrix(vectors: pa.ListArray) -> np.ndarray:
+    """The vectors as rows; shorter ones end in zeros."""
+    sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    out = np.zeros((len(sizes), sizes.max(initial=0)), np.int64)
+    out[np.arange(out.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
     return out
 
 
@@ -47,29 +54,71 @@ def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
-def tiles(queries: DataFrame, vectors: DataFrame, score, schema: str) -> DataFrame:
-    """Run `score` on every block of queries with every block of vectors, for each list by itself.
+def partial_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Each list's share of the scores of all pairs; a list is one range of the components."""
+    part = max(1, -(-queries.shape[1] // LISTS))
+    return np.stack([inner_products(queries[:, i * part:(i + 1) * part], vectors[:, i * part:(i + 1) * part]) for i in range(LISTS)])
 
-    A list is one range of components.  Each task holds one block of either side.
-    """
-    n_queries, n_vectors, width = (queries.count(), *vectors.agg(F.count("*"), F.max(F.size("v"))).first())
-    across, down, part = max(1, -(-n_queries // BLOCK)), max(1, -(-n_vectors // BLOCK)), max(1, -(-(width or 1) // LISTS))
 
-    def deal(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("set_id"), F.lit(blocks)).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(LISTS - 1))))
-        return rows.withColumn("v", F.slice("v", F.col("list") * part + 1, F.lit(part)))
+def blocks(batches: Iterator[pa.RecordBatch], queries: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Partial scores of a task's vectors with all queries, block by block: which queries, ids, scores."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, BLOCK):
+            rows = batch.slice(i, BLOCK)
+            ids, vectors = rows.column("set_id").to_numpy(), matrix(rows.column("v"))
+            for j in range(0, len(queries), BLOCK):
+                yield slice(j, j + BLOCK), ids, partial_scores(queries[j:j + BLOCK], vectors)
 
-    left = deal(queries, "across", across, "down", down).groupBy("across", "down", "list")
-    right = deal(vectors, "down", down, "across", across).groupBy("across", "down", "list")
-    return left.cogroup(right).applyInArrow(score, schema)
 
+def scored(query: np.ndarray, found: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (query, found, score)], ["query", "found", "score"])
 
-def exact_scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add the score of each pair of query and found vector."""
-    a, b = (vectors.select(F.col("set_id").alias(name), F.col("v").alias(v)) for name, v in (("query", "q"), ("found", "f")))
-    product = F.aggregate(F.zip_with("q", "f", lambda x, y: F.coalesce(x * y, F.lit(0).cast("long"))), F.lit(0).cast("long"), lambda x, y: x + y)
-    return pairs.join(a, "query").join(b, "found").select("query", "found", product.alias("score"))
+
+def leading_sets(each: DataFrame, sets: DataFrame, k: int) -> DataFrame:
+    """For each query of a part that fits a broadcast, the k + 1 sets with the largest scores, itself included."""
+    context, schema = each.sparkSession.sparkContext, "query long, found long, score long"
+    by_score = Window.partitionBy("query").orderBy(F.desc("score"), "found")
+    part = each.toArrow().sort_by("set_id")
+    names = part["set_id"].to_numpy()
+    sent = context.broadcast((names, matrix(part["v"].combine_chunks())))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, queries = sent.value
+        # Of each list and query: partial score, full score and id of the task's best entries.
+        top = np.full((3, LISTS, len(names), k + 1), -(1 << 63), np.int64)
+        for at, ids, shares in blocks(batches, queries):
+            full = np.broadcast_to(shares.sum(axis=0), shares.shape)
+            rows = [np.concatenate([old, new], axis=2) for old, new in zip(top[:, :, at], (shares, full, np.broadcast_to(ids, shares.shape)))]
+            leaders = np.argpartition(rows[0], -(k + 1), axis=2)[:, :, -(k + 1):]
+            top[:, :, at] = [np.take_along_axis(x, leaders, axis=2) for x in rows]
+        query = np.broadcast_to(names[None, :, None], top.shape[1:])
+        real = (top[0] != -(1 << 63)) & (top[2] != query)
+        yield scored(query[real], top[2][real], top[1][real])
+
+    gathered = sets.select("set_id", "v").mapInArrow(best, schema).distinct()
+    kth = (gathered.withColumn("n", F.row_number().over(by_score)).where(F.col("n") == k).select("query", "score")).toArrow()
+    cutoffs = np.full(len(names), -LARGEST, np.int64)  # with fewer others than k, all count
+    cutoffs[np.searchsorted(names, kth["query"].to_numpy())] = kth["score"].to_numpy()
+    limits = context.broadcast(cutoffs)
+
+    def sufficient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, queries = sent.value
+        for at, ids, shares in blocks(batches, queries):
+            cutoff = limits.value[at]
+            row, column = np.nonzero((shares >= -(-cutoff // LISTS)[:, None]).any(axis=0))
+            score = shares[:, row, column].sum(axis=0)
+            enough = score >= cutoff[row]
+            row, found, score = row[enough], ids[column[enough]], score[enough]
+            order = np.lexsort([found, -score, row])
+            row, found, score = row[order], found[order], score[order]
+            kept = np.arange(len(row)) - np.searchsorted(row, row) <= k
+            yield scored(names[at][row[kept]], found[kept], score[kept])
+
+    entries = sets.select("set_id", "v").mapInArrow(sufficient, schema)
+    leading = materialize(entries.withColumn("n", F.row_number().over(by_score)).where(F.col("n") <= k + 1).drop("n"))
+    sent.unpersist()
+    limits.unpersist()
+    return leading
 
 
 def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
@@ -79,49 +128,25 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
     id take no part; of several vectors of an id, the smallest counts.  Equal vectors are searched as one, of
     which the k + 1 smallest ids can count.
 
-    A score is the sum of partial scores from `LISTS` lists.  First, each list's best entries are gathered
-    and scored in full; a query's k-th best of them is a score that its results reach.  An entry that
-    reaches it has at least an equal share of it in some list, so next, all such entries are
-    collected.  Last, those that weren't found in every list are scored in full.
+    Vectors stay in their tasks, and queries come to them in broadcast parts of bounded size.  A score is the
+    sum of partial scores from `LISTS` lists.  First, the best entries of each task's lists are gathered; a
+    query's k-th best score among them is a cutoff that its results reach.  An entry that reaches it has at
+    least an equal share of it in some list, so next, only such entries are looked at.  Last, their
+    remaining partial scores are added, and those that do reach the cutoff are ranked.
 
     Returns query_id, rank (from 1), vec_id and score, with fewer ranks if there are fewer vectors.
     """
     by_vector = Window.partitionBy("v").orderBy("vec_id")
     vectors = vectors.where("vec_id is not null").groupBy("vec_id").agg(F.min("v").alias("v"))
+    rows, width = vectors.agg(F.count("*"), F.max(F.size("v"))).first()
+    tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-rows * (width or 0) // TASK_COMPONENTS))
     sets = materialize(vectors.withColumn("n", F.row_number().over(by_vector)).where(F.col("n") <= k + 1)
-                       .groupBy("v").agg(F.min("vec_id").alias("set_id"), F.sort_array(F.collect_list("vec_id")).alias("ids")))
+                       .groupBy("v").agg(F.min("vec_id").alias("set_id"), F.sort_array(F.collect_list("vec_id")).alias("ids")).repartition(tasks, "set_id"))
     asked = materialize(vectors.join(queries.select("vec_id").distinct(), "vec_id").join(sets, "v").select(F.col("vec_id").alias("query_id"), F.col("set_id").alias("query")))
     each = materialize(sets.join(asked.select(F.col("query").alias("set_id")).distinct(), "set_id").select("set_id", "v"))
-    found = sets.select("set_id", "v")
-
-    def best(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = {"query": [], "found": []}
-        if len(left) and len(right):
-            scores, query, ids = inner_products(matrix(left), matrix(right)), left["set_id"].to_numpy(), right["set_id"].to_numpy()
-            most = min(k + 1, len(ids))
-            at = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-            rows = {"query": np.repeat(query, most), "found": ids[at.ravel()]}
-        return pa.table({n: pa.array(x, pa.int64()) for n, x in rows.items()})
-
-    gathered = exact_scores(tiles(each, found, best, "query long, found long").where("query <> found").distinct(), sets)
-    by_score = Window.partitionBy("query").orderBy(F.desc("score"), "found")
-    kth = (gathered.withColumn("n", F.row_number().over(by_score)).where(F.col("n") <= k)
-           .groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("cutoff")).where(F.col("n") == k))
-    bounded = materialize(each.join(kth.select(F.col("query").alias("set_id"), "cutoff"), "set_id", "left"))
-
-    def sufficient(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = {"query": [], "found": [], "part": []}
-        if len(left) and len(right):
-            scores, query, ids = inner_products(matrix(left), matrix(right)), left["set_id"].to_numpy(), right["set_id"].to_numpy()
-            cutoff = left["cutoff"].combine_chunks().fill_null(-(1 << 63)).to_numpy()
-            i, j = np.nonzero(scores * LISTS >= cutoff[:, None])
-            rows = {"query": query[i], "found": ids[j], "part": scores[i, j]}
-        return pa.table({n: pa.array(x, pa.int64()) for n, x in rows.items()})
-
-    entries = materialize(tiles(bounded, found, sufficient, "query long, found long, part long")
-                          .groupBy("query", "found").agg(F.count("*").alias("n"), F.sum("part").alias("score")))
-    scored = entries.where(F.col("n") == LISTS).select("query", "found", "score").union(exact_scores(entries.where(F.col("n") < LISTS).select("query", "found"), sets))
-    leading = scored.withColumn("n", F.row_number().over(by_score)).where(F.col("n") <= k + 1)
+    parts = max(1, -(-each.count() * (width or 0) // QUERY_COMPONENTS))
+    found = [leading_sets(each.where(F.pmod(F.xxhash64("set_id"), F.lit(parts)) == part), sets, k) for part in range(parts)]
+    leading = reduce(DataFrame.union, found)
     members = leading.join(sets.select(F.col("set_id").alias("found"), "ids"), "found").select("query", "score", F.explode("ids").alias("vec_id"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (asked.join(members, "query").where("query_id <> vec_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -185,6 +185,17 @@ def test_vector_search(spark):
     assert vector_search.largest_products(few, few, k=5).count() == 6
 
 
+def test_vector_search_with_queries_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_COMPONENTS", 12)
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.integers(-2, 3, size=4)]) for i in range(0, 600, 10)]  # many equal scores
+    vectors = vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    got = vector_search.largest_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in got.collect()} == plain.nearest(rows)
+    assert vector_search.largest_products(vectors.limit(0), vectors).isEmpty()
+    assert vector_search.largest_products(vectors.limit(0), vectors.limit(0)).isEmpty()
+
+
 def test_vector_search_keeps_large_components(spark):
     frame = lambda rows: spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     rows = [(0, [1.0, 0.5]), (1, [600000.0, 0.0]), (2, [2.0, 0.0]), (3, [-5e6, 1.0]), (50, [5e6, -1.0])]

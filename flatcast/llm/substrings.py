@@ -17,6 +17,8 @@ from flatcast.llm.words import (SECOND_BASE, SEQUENCE_BASE, WHITE_SPACE, Words,
 
 ANCHOR_WORDS = 8
 FIRST_ID = -(1 << 63)
+#: A task gathers so many windows before it looks for equal ones among them and hands them on.
+GATHERED = 1 << 22
 SPAN = "id long, _row long, start long, count long, again boolean"
 BLOCK_COLUMNS = ["id", "_row", "start", "count", "again", "one", "two", "anchor", "shift", "windows"]
 
@@ -87,9 +89,23 @@ def found_spans(ids: np.ndarray, rows: np.ndarray, start: np.ndarray, count: np.
         yield pa.RecordBatch.from_arrays([pa.array(known[n]) if n in known else pa.nulls(len(at), kinds.get(n, pa.int64())) for n in names], names)
 
 
+def distinct_windows(parts: list[list[np.ndarray]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Of gathered windows, one of each that are equal, to be compared with other tasks', and the later ones as found."""
+    if not parts:
+        return
+    one, two, ids, rows, start = (np.concatenate(x) for x in zip(*parts))
+    parts.clear()
+    first, later = first_of_each([one, two], ids, start)
+    for i in range(0, len(first), 100_000):
+        at = first[i:i + 100_000]
+        yield pa.RecordBatch.from_arrays([*(pa.array(x[at]) for x in (ids, rows, start)), pa.array(np.ones(len(at), np.int64)), pa.array(np.zeros(len(at), bool)),
+                                          pa.array(one[at]), pa.array(two[at])], names)
+    yield from found_spans(ids[later], rows[later], start[later], np.ones(len(later), np.int64), names)
+
+
 def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split blocks that have no earlier equal into windows, keyed by their hashes; pass the others on."""
-    names, parts = ["id", "_row", "start", "count", "again", "one", "two"], []
+    names, parts, gathered = ["id", "_row", "start", "count", "again", "one", "two"], [], 0
     for batch in batches:
         again = batch.column("again")
         yield from found_spans(*(batch.filter(again).column(c).to_numpy() for c in names[:4]), names)
@@ -100,15 +116,28 @@ def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
             windows = np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.uint32).astype(np.int64)
             parts.append([anchor[row], windows | (shift[row] - step) << 32, ids[row], rows[row], start[row] + step])
-    if parts:
-        one, two, ids, rows, start = (np.concatenate(x) for x in zip(*parts))
-        parts.clear()
-        first, later = first_of_each([one, two], ids, start)
-        for i in range(0, len(first), 100_000):
-            at = first[i:i + 100_000]
-            yield pa.RecordBatch.from_arrays([*(pa.array(x[at]) for x in (ids, rows, start)), pa.array(np.ones(len(at), np.int64)), pa.array(np.zeros(len(at), bool)),
-                                              pa.array(one[at]), pa.array(two[at])], names)
-        yield from found_spans(ids[later], rows[later], start[later], np.ones(len(later), np.int64), names)
+            gathered += len(row)
+            if gathered >= GATHERED:
+                yield from distinct_windows(parts, names)
+                gathered = 0
+    yield from distinct_windows(parts, names)
+
+
+def distinct_blocks(parts: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Of gathered blocks, one of each that are equal, to be compared with other tasks', and the later ones as found."""
+    if not parts:
+        return
+    one, two, hashes, ids, rows, start, count, shift, windows = (np.concatenate(x) for x in zip(*parts))
+    parts.clear()
+    begin = np.cumsum(count) - count
+    first, later = first_of_each([one, two], ids, start)
+    for i in range(0, len(first), 50_000):
+        at = first[i:i + 50_000]
+        own = [windows[a:a + n].tobytes() for a, n in zip(begin[at].tolist(), count[at].tolist())]
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(x[at].astype(np.int64)) for x in (ids, rows, start, count)), pa.array(np.zeros(len(at), bool)),
+             *(pa.array(x[at].view(np.int64)) for x in (one, two, hashes)), pa.array(shift[at].astype(np.int64)), pa.array(own, pa.binary())], BLOCK_COLUMNS)
+    yield from found_spans(ids[later], rows[later], start[later], count[later], BLOCK_COLUMNS)
 
 
 @with_columns_apart
@@ -135,7 +164,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, filter_bits: int =
     keyed = with_row_key(docs, "_row", "doc_id", "text")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[list[np.ndarray]] = []
+        parts, gathered = [], 0
         for batch in batches:
             ids = batch.column("id").to_numpy()
             rows = batch.column("_row").to_numpy()
@@ -152,19 +181,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, filter_bits: int =
                 windows = (runs(words.hashes, window) >> np.uint64(32)).astype(np.uint32)
                 places = np.repeat(start, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 parts.append([one, two, hashes, ids[i:j][text], rows[i:j][text], start - words.first[text], count, anchor - start, windows[places]])
-        if not parts:
-            return
-        one, two, hashes, ids, rows, start, count, shift, windows = (np.concatenate(x) for x in zip(*parts))
-        parts.clear()
-        begin = np.cumsum(count) - count
-        first, later = first_of_each([one, two], ids, start)
-        for i in range(0, len(first), 50_000):
-            at = first[i:i + 50_000]
-            own = [windows[a:a + n].tobytes() for a, n in zip(begin[at].tolist(), count[at].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(x[at].astype(np.int64)) for x in (ids, rows, start, count)), pa.array(np.zeros(len(at), bool)),
-                 *(pa.array(x[at].view(np.int64)) for x in (one, two, hashes)), pa.array(shift[at].astype(np.int64)), pa.array(own, pa.binary())], BLOCK_COLUMNS)
-        yield from found_spans(ids[later], rows[later], start[later], count[later], BLOCK_COLUMNS)
+                gathered += len(places)
+                if gathered >= GATHERED:
+                    yield from distinct_blocks(parts)
+                    gathered = 0
+        yield from distinct_blocks(parts)
 
     texts = keyed.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)).alias("id"), "_row", "text")
     parsed = texts.mapInArrow(parse, f"{SPAN}, one long, two long, anchor long, shift long, windows binary")

@@ -64,6 +64,12 @@ def test_repeated_passages(docs, texts):
     assert by_id(found.select("doc_id", "n_words", "n_removed", queries.text_digest())) == plain.repeated_passages(texts)
 
 
+def test_repeated_passages_gathered_in_small_portions(docs, texts, monkeypatch):
+    monkeypatch.setattr(substrings, "GATHERED", 50)
+    found = substrings.drop_repeated_passages(docs.coalesce(1), window=20)
+    assert by_id(found.select("doc_id", "n_words", "n_removed", queries.text_digest())) == plain.repeated_passages(texts)
+
+
 @pytest.mark.parametrize("words", [4, 5])
 def test_near_duplicates(docs, texts, words):
     found = near_duplicates.near_duplicate_groups(docs, words=words)

@@ -7,14 +7,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatcast.llm.batches import groups, with_columns_apart, with_row_key
 from flatcast.llm.components import connected_components
 from flatcast.llm.repeats import contains, repeated_hashes
 from flatcast.llm.words import SECOND_BASE, WHITE_SPACE, mix, range_hashes, runs, split_words, stretches
-from flatcast.session import materialize
+from flatcast.session import broadcast_if_small, materialize
 
 CHUNKS, CHUNK_SIZE = 8, 5
 SIGNATURE = CHUNKS * CHUNK_SIZE
@@ -25,8 +25,10 @@ HELD = list(combinations(range(CHUNK_SIZE), CHUNK_SIZE - 2))
 MOST_DIFFERENCES = 3 * CHUNKS - 1
 #: Up to so many signatures of one bucket are compared with each other.
 SMALL_BUCKET = 256
-#: Documents that are compared in one go.
-BLOCK = 4096
+#: So many sets, or sets with so many shingles in all, are compared in one go.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
+#: About so many sets of a large cluster go to all of its blocks.
+GUIDES = 32
 
 FACTORS = np.random.default_rng(7).integers(1 << 32, 1 << 63, SIGNATURE, np.uint64) | np.uint64(1)
 
@@ -93,28 +95,97 @@ def bucket_links(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return pairs[:, 0], pairs[:, 1]
 
 
-def similar_links(ids: np.ndarray, sets: list[np.ndarray], table: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links from all sets that similar pairs connect to the first of them; pairs are confirmed on the full sets."""
-    sizes, found, left = np.array([len(s) for s in sets]), [], np.arange(len(ids))
+def similar_links(known: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links from all groups that similar pairs connect to the first of them.
+
+    known: the group that each set is in already.  Pairs are compared on their full sets.
+    """
+    shingles, items = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes, left, found = np.array([len(s) for s in sets]), np.arange(len(known)), []
+    numbers, own = np.split(items, np.cumsum(sizes)[:-1]), np.zeros(len(shingles), bool)
+
     while len(left) > 1:
-        first, frontier, left = int(ids[left[0]]), [left[0]], left[1:]
+        first, joined = int(known[left[0]]), known[left] == known[left[0]]
+        frontier = left[joined].tolist()
+        items, left = items[np.repeat(~joined, sizes[left])], left[~joined]
         while frontier and len(left):
             at = frontier.pop()
-            near = (table[left] != table[at]).sum(axis=1) <= MOST_DIFFERENCES
-            near &= 100 * np.minimum(sizes[left], sizes[at]) >= percent * np.maximum(sizes[left], sizes[at])
-            some = left[near]
-            if not len(some):
-                continue
-            own, others = sets[at], np.concatenate([sets[x] for x in some])
-            shared = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
-            common = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes[some]) - sizes[some])
-            linked = some[100 * common >= percent * (sizes[some] + sizes[at] - common)]
-            found += [(int(ids[x]), first) for x in linked]
-            frontier += linked.tolist()
-            left = left[~np.isin(left, linked)]
+            own[numbers[at]] = True
+            common = np.add.reduceat(own[items], np.cumsum(sizes[left]) - sizes[left], dtype=np.int64)
+            own[numbers[at]] = False
+            linked = 100 * common >= percent * (sizes[left] + sizes[at] - common)
+            if linked.any():
+                linked = np.isin(known[left], known[left[linked]])
+                found += [(x, first) for x in np.unique(known[left[linked]]).tolist()]
+                frontier += left[linked].tolist()
+                items, left = items[np.repeat(~linked, sizes[left])], left[~linked]
     return found
 
 
+def blocks_for(sets: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(sets / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def block_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks).cast("int")
+
+
+def links_in_blocks(keyed: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Link the groups of similar texts that share a task.  placed: node (a _row), known (its group so far) and task."""
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in groups(batches, "task"):
+            found = [s for i, j in stretches(rows["text"].combine_chunks()) for s in shingle_sets(rows["text"][i:j].combine_chunks(), words)]
+            pairs = similar_links(rows["known"].to_numpy(), found, percent)
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)], ["a", "b"])
+
+    texts = keyed.select("_row", "text").join(placed.withColumnRenamed("node", "_row"), "_row")  # equal rows may repeat a set, which does no harm
+    return texts.repartition("task").sortWithinPartitions("task", "_row").mapInArrow(confirm, "a long, b long")
+
+
+def links_in_clusters(keyed: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Find links that connect all similar sets of each cluster, and give each set the first one it reaches.
+
+    members: node, component (its cluster) and n_shingles.  A large cluster is cut into blocks.  A few of its
+    sets are in every block and join what each block finds, so a cluster of near copies is one group
+    after each text was compared in one place.  Only where a cluster is still in parts, the sets outside its
+    largest part are compared with all others.
+    """
+    sizes = members.groupBy("component").agg(F.count("*").alias("sets"), blocks_for(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    large = broadcast_if_small(materialize(sizes.where("blocks > 1")))
+    # The first set of all is among them, so most links lead to it at once.
+    everywhere = (F.pmod(F.xxhash64(F.lit("guide"), "node"), F.col("sets")) < GUIDES) | (F.col("blocks").isNotNull() & (F.col("node") == F.col("component")))
+    placed = members.join(large, "component", "left").select("node", "component", F.explode(
+        F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.coalesce(block_of(F.col("blocks")), F.lit(0))))).alias("block"))
+    linked = connected_components(links_in_blocks(
+        keyed, placed.select("node", F.col("node").alias("known"), F.xxhash64("component", "block").alias("task")), words, percent))
+    if large.isEmpty():
+        return linked
+
+    parts = members.join(large.select("component"), "component").join(linked.select("node", F.col("component").alias("found")), "node", "left")
+    parts = materialize(parts.select("node", "component", "n_shingles", F.coalesce("found", "node").alias("known")))
+    sizes = parts.groupBy("component", "known").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    sizes = sizes.groupBy("component").agg(F.max(F.struct("sets", "shingles", "known")).alias("main"), F.sum("sets").alias("sets"), F.sum("shingles").alias("shingles"))
+    split = materialize(sizes.where("sets > main.sets").select(
+        "component", F.col("main.known").alias("main"), blocks_for(F.col("main.sets"), F.col("main.shingles")).alias("main_blocks"),
+        blocks_for(F.col("sets") - F.col("main.sets"), F.col("shingles") - F.col("main.shingles")).alias("blocks")))
+    if split.isEmpty():
+        return linked
+    in_main, blocks = F.col("known") == F.col("main"), F.col("blocks")
+    placed = parts.join(broadcast_if_small(split), "component").withColumn(
+        "block", F.when(in_main, blocks + block_of(F.col("main_blocks"))).otherwise(block_of(blocks)))
+    placed = placed.select("node", "known", F.explode(F.transform(
+        F.sequence(F.lit(0), F.when(in_main, blocks - 1).otherwise(blocks + F.col("main_blocks") - 1)),
+        lambda other: F.xxhash64("component", F.least("block", other), F.greatest("block", other)))).alias("task"))
+    merged = connected_components(links_in_blocks(keyed, placed, words, percent))
+    if merged.isEmpty():
+        return linked
+    merged = merged.select(F.col("node").alias("part"), F.col("component").alias("whole"))
+    single = merged.select("part", "part")  # parts of one set have no links yet
+    return linked.union(single).distinct().join(
+        broadcast_if_small(merged), F.col("component") == F.col("part"), "left").select("node", F.coalesce("whole", "component").alias("component"))
+
+
 def near_duplicate_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group rows that links connect: pairs that share at least `percent` of their distinct shingles.
 
@@ -123,8 +194,8 @@ def near_duplicate_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> D
 
     Documents with equal sets are one set from here on.  A multi-index join over 40 small minhash
     values finds all sets whose signatures differ in up to MOST_DIFFERENCES places;
-    links inside the clusters that this gives are then confirmed on the full sets.  A cluster is
-    compared in pairs of blocks, so that no task holds more than two.
+    links inside the clusters that this gives are then confirmed on the full sets, in blocks of
+    bounded size.
 
     Returns _row (as with_row_key gives it), doc_id, n_shingles and first: doc_id and _row of the
     group's row with the smallest doc_id, where null comes last.  Without shingles, first is null.
@@ -168,23 +239,8 @@ def near_duplicate_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     rows = sets.select("set_id", "signature").mapInArrow(buckets, "key long, set_id long, signature binary")
     clusters = connected_components(rows.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(link, "a long, b long"))
 
-    # One text of each set in a cluster, dealt to the pairs of blocks in which it is compared.
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    placed = placed.select(F.col("node").alias("_row"), F.explode(F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.xxhash64("component", F.least("block", other), F.greatest("block", other)))).alias("task"))
-    texts = keyed.select("_row", "text").join(placed, "_row")  # equal rows may repeat a set, which does no harm
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in groups(batches, "task"):
-            found = [s for i, j in stretches(rows["text"].combine_chunks()) for s in shingle_sets(rows["text"][i:j].combine_chunks(), words)]
-            pairs = similar_links(rows["_row"].to_numpy(), found, np.stack([signature(s) for s in found]), percent)
-            if pairs:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)], ["a", "b"])
-
-    links = texts.repartition("task").sortWithinPartitions("task", "_row").mapInArrow(confirm, "a long, b long")
-    linked = connected_components(links)
+    members = clusters.join(sets.select(F.col("set_id").alias("node"), "n_shingles"), "node")
+    linked = links_in_clusters(keyed, materialize(members), words, percent)
     grouped = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = grouped.groupBy("component").agg(F.min("least").alias("first"))
     found = grouped.join(least, "component").select(*same, "first")

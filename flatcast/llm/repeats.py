@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PART_WORDS = 1 << 13
+#: Parts of the filters that leave a task together, up to 8 MB.
+PARTS_AT_ONCE = 64
 
 
 def _places(hashes: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -54,11 +56,14 @@ def repeated_hashes(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterato
                 hashes = hashes[~again]
                 _put(twice, hashes[contains(once, hashes)])
                 _put(once, hashes)
+        rows = []
         for part in range(0, size, PART_WORDS):
             one, two = once[part:part + PART_WORDS], twice[part:part + PART_WORDS]
             if one.any():
-                both = [pa.compress(x.tobytes(), codec="zstd", asbytes=True) for x in (one, two)]
-                yield pa.RecordBatch.from_pydict({"part": [part], "once": both[:1], "twice": both[1:]})
+                rows.append({"part": part, **{k: pa.compress(x.tobytes(), codec="zstd", asbytes=True) for k, x in (("once", one), ("twice", two))}})
+            if len(rows) == PARTS_AT_ONCE or rows and part + PART_WORDS >= size:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows = []
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, once, twice = None, None, None

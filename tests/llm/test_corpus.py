@@ -77,6 +77,22 @@ def test_near_duplicates(docs, texts, words):
     assert near_duplicates.drop_near_duplicates(docs, words).count() == sum(x[2] for x in plain.near_duplicates(texts, words).values())
 
 
+@pytest.mark.parametrize("guides", [0, 1, 3])
+def test_near_duplicates_in_clusters_of_many_blocks(docs, texts, monkeypatch, guides):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    monkeypatch.setattr(near_duplicates, "GUIDES", guides)
+    found = near_duplicates.near_duplicate_groups(docs, words=4)
+    assert {k: (n, c, k == c) for k, (n, c) in by_id(found).items()} == plain.near_duplicates(texts, 4)
+
+
+def test_similar_sets_are_linked_through_others_and_through_known_groups():
+    sets = [np.arange(start, start + 20, dtype=np.uint64) for start in (0, 4, 2, 40, 60, 42, 90)]
+    links = near_duplicates.similar_links(np.arange(7), sets, 80)
+    assert sorted(links) == [(1, 0), (2, 0), (5, 3)]  # 0 and 4 share 16 of 24, each shares 18 of 22 with 2
+    links = near_duplicates.similar_links(np.array([0, 1, 2, 3, 0, 4, 4]), sets, 80)
+    assert sorted(links) == [(1, 0), (2, 0), (4, 3)]
+
+
 def test_signatures_under_the_threshold_share_a_bucket():
     rng = np.random.default_rng(4)
     one = rng.integers(0, 1 << 16, near_duplicates.SIGNATURE, np.uint16)

@@ -2,8 +2,8 @@
 
 Every task keeps two Bloom filters: hashes seen once and hashes seen again.  Merging two tasks'
 filters keeps what either saw twice and what both saw once, so no repeated hash is ever missed.
-Some others pass too; what follows must confirm the matches exactly.  The filters have a fixed
-size, whatever the table's: over more data more rows pass, and results stay the same.
+Some others pass too; what follows must confirm the matches exactly.  Over more data more of them
+pass a filter of the same size, so :func:`bits_for` gives a size that suits the data.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PART_WORDS = 1 << 13
+LEAST_BITS, MOST_BITS = 27, 30
 #: Parts of the filters that leave a task together, up to 8 MB.
 PARTS_AT_ONCE = 64
 
@@ -40,9 +41,15 @@ def _put(bits: np.ndarray, hashes: np.ndarray) -> None:
         np.bitwise_or.at(bits, word, bit)
 
 
+def bits_for(docs: DataFrame, bytes_a_hash: int) -> int:
+    """The filter_bits that leave 8 bits or more for each hash, one hash coming from so many bytes of text; 30 (128 MB) at most."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return min(max((8 * size // bytes_a_hash).bit_length(), LEAST_BITS), MOST_BITS)
+
+
 def repeated_hashes(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
-                    filter_bits: int = 27) -> Broadcast:
-    """Broadcast a filter of 2**filter_bits bits (16 MB) with all hashes that occur twice in `df`."""
+                    filter_bits: int = LEAST_BITS) -> Broadcast:
+    """Broadcast a filter of 2**filter_bits bits (16 MB by default) with all hashes that occur twice in `df`."""
     spark, size = df.sparkSession, 1 << (filter_bits - 6)
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatcast.llm.batches import extended, with_columns_apart, with_row_key
-from flatcast.llm.repeats import contains, repeated_hashes
+from flatcast.llm.repeats import bits_for, contains, repeated_hashes
 from flatcast.llm.words import (SECOND_BASE, SEQUENCE_BASE, WHITE_SPACE, Words, mix, range_hashes, runs, split_words,
                                 stretches)
 
 ANCHOR_WORDS = 8
+#: Text that a block takes, about; short words and windows take less.
+BYTES_A_BLOCK = 32
 FIRST_ID = -(1 << 63)
 #: A task gathers so many windows before it looks for equal ones among them and hands them on.
 GATHERED = 1 << 22
@@ -141,7 +143,7 @@ def distinct_blocks(parts: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
 
 
 @with_columns_apart
-def drop_repeated_passages(docs: DataFrame, window: int = 20, filter_bits: int = 27) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = 20, filter_bits: int | None = None) -> DataFrame:
     """Remove every word inside a run of `window` words that also starts earlier in the corpus.
 
     docs: doc_id (an integer; null comes first) and text.  Earlier means in a document with a smaller id, or
@@ -151,7 +153,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, filter_bits: int =
 
     Each document is parsed into blocks, cut by content.  A block that equals an earlier one is a
     repeated factor; where factors end, blocks only partly agree, so windows are compared there one by one.
-    Bloom filters keep blocks away from the shuffle whose anchor words occur only once.
+    Bloom filters keep blocks away from the shuffle whose anchor words occur only once.  Their size follows
+    the texts', unless given.
 
     Returns docs with the new text and with n_words, n_removed and spans (first and last word, from 0
     and exclusive, of each removed stretch in turn), which replace columns of these names.
@@ -160,7 +163,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, filter_bits: int =
         for i, j in stretches(batch.column("text")):
             yield blocks(split_words(batch.column("text")[i:j], WHITE_SPACE), window)[3]
 
-    shared = repeated_hashes(docs.select("text"), anchors_of, filter_bits)
+    shared = repeated_hashes(docs.select("text"), anchors_of, filter_bits or bits_for(docs, BYTES_A_BLOCK))
     keyed = with_row_key(docs, "_row", "doc_id", "text")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flatcast.llm import components, contamination, line_dedup, near_duplicates, packing, preferences, quality, queries, sharding, substrings, token_store, vector_search
+from flatcast.llm import components, contamination, line_dedup, near_duplicates, packing, preferences, quality, queries, repeats, sharding, substrings, token_store, vector_search
 from tests.llm import plain
 
 DOCS = "doc_id long, text string, n_lines string, spans string, shard string, score string"
@@ -288,3 +288,10 @@ def test_empty_tables_null_ids_and_repeated_rows(spark, rows, tokenizer, tmp_pat
     assert token_store.read_token_store(docs, f"file://{tmp_path}/t").count() == n
     empty = docs.select("doc_id", F.lit(1).alias("quality")).limit(0)
     assert quality.score_quality(docs, quality.train_quality_model(docs, empty)).count() == n
+
+
+def test_filters_of_repeats_grow_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "LEAST_BITS", 10)
+    docs = spark.createDataFrame([("x" * 6000,), (None,)], "text string")
+    found = [repeats.bits_for(df, 32) for df in (docs.limit(0), docs, docs.union(docs), docs.crossJoin(spark.range(1000)))]
+    assert found == [10, 11, 12, 21]

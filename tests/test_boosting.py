@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from flatcast.operators.boosting import BoostedTrees
+from flatcast.operators.boosting import LEAF, BoostedTrees, nodes_of
 
 NAMES = ["a", "b", "c"]
 
@@ -56,3 +56,17 @@ def test_equal_values_make_a_single_leaf(spark):
     rows = table(spark, 50).withColumn("label", F.lit(7.0))
     model = fitted(rows, maxIter=2, maxDepth=4)
     assert model.totalNumNodes == 2 and {r.prediction for r in model.transform(rows).collect()} == {7.0}
+
+
+def test_rows_reach_the_nodes_of_a_plain_walk():
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 60, (4, 500)).astype(np.uint8)
+    levels = [(rng.integers(0, 4, 1 << d), np.where(rng.random(1 << d) < 0.2, LEAF, rng.integers(0, 59, 1 << d)).astype(np.uint8)) for d in range(10)]
+    for depth in range(11):
+        expected = []
+        for row in bins.T:
+            node = 0
+            for feature, cut in levels[:depth]:
+                node = 2 * node + int(row[feature[node]] > cut[node])
+            expected.append(node)
+        assert nodes_of(bins, levels[:depth]).tolist() == expected

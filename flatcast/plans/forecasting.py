@@ -40,7 +40,11 @@ def panel_of(features: DataFrame) -> DataFrame:
 
 def training_of(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lag training rows of a feature table with their ordered ``split`` side, and the codes of all its towns."""
-    panel = panel_of(features)
+    return training_of_panel(panel_of(features))
+
+
+def training_of_panel(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`training_of`, from a town panel that is already there."""
     codes = materialize(pn.alphabetical_codes(panel))
     return materialize(pn.ordered_split(pn.lag_training_set(panel, codes))), codes
 
@@ -95,8 +99,12 @@ def holdout_metrics(pairs: DataFrame) -> DataFrame:
 
 def forecast_of(model: PipelineModel, features: DataFrame, codes: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecasts of a feature table's towns; ``codes`` are the model's.  Prices of towns without a code are NULL."""
-    steps = forecast.recursive_forecast(start_state_of(features, codes), scorer(model), horizon)
-    return steps.select("year_month", "town", "resale_price")
+    return forecast_from(model, start_state_of(features, codes), horizon)
+
+
+def forecast_from(model: PipelineModel, start: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Forecasts of all towns from their starting states."""
+    return forecast.recursive_forecast(start, scorer(model), horizon).select("year_month", "town", "resale_price")
 
 
 def train_model(spark: SparkSession, data_dir: str, path: str | None = None, **params) -> PipelineModel:
@@ -116,14 +124,17 @@ def train_lag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_report(rows, train_on(rows, codes, model_path(spark, data_dir)))
 
 
-def saved_folder(spark: SparkSession, data_dir: str) -> str:
-    """The folder of this data location's lag model, trained first if absent."""
+def saved_folder(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> str:
+    """The folder of this data location's lag model, trained first if absent.
+
+    Whoever has the location's town panel passes it on, so that training doesn't parse all sales again.
+    """
     path = model_path(spark, data_dir)
     with BUILD_LOCK:
         try:
             return models.newest_model(path)
         except FileNotFoundError:
-            train_model(spark, data_dir, path)
+            train_on(*training_of_panel(tables.town_panel(spark, data_dir) if panel is None else panel), path)
             return models.newest_model(path)
 
 
@@ -139,7 +150,8 @@ def scorer(model: PipelineModel):
 
 
 def lag_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_of(saved_model(spark, data_dir), lag_split_of(tables.sale_features(spark, data_dir)))
+    panel = tables.town_panel(spark, data_dir)
+    return holdout_of(models.load_model(saved_folder(spark, data_dir, panel)), training_of_panel(panel)[0])
 
 
 def lag_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +166,9 @@ def lag_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_town_prices(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """Each eligible town's monthly mean price ``horizon`` months ahead, from the lag model."""
-    folder = saved_folder(spark, data_dir)
-    return forecast_of(models.load_model(folder), tables.sale_features(spark, data_dir), town_codes(spark, folder), horizon)
+    panel = tables.town_panel(spark, data_dir)
+    folder = saved_folder(spark, data_dir, panel)
+    return forecast_from(models.load_model(folder), pn.forecast_start_state(panel, town_codes(spark, folder)), horizon)
 
 
 def backtest_of(features: DataFrame, horizon: int = HORIZON, **params) -> DataFrame:

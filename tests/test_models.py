@@ -153,3 +153,12 @@ def test_stream_job_needs_a_model(spark, sf_small, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.stream_scoring_job(spark, str(tmp_path / "missing"), str(tmp_path / "log"), str(tmp_path / "rej"),
                                 str(tmp_path / "chk"), source_dir=sf_small)
+
+
+@pytest.mark.parametrize("query", [forecasting.lag_model_holdout, forecasting.forecast_town_prices])
+def test_sales_are_parsed_once_even_if_the_model_is_missing(spark, sf_small, tmp_path, monkeypatch, query):
+    parsed, parse = [], tables.parse_sales
+    monkeypatch.setattr(tables, "parse_sales", lambda *a: parsed.append(a) or parse(*a))
+    monkeypatch.setattr(forecasting, "model_path", lambda *a: str(tmp_path / "lag"))
+    monkeypatch.setattr(models, "LAG_PARAMS", {**models.LAG_PARAMS, "maxIter": 2, "maxDepth": 2})
+    assert query(spark, sf_small).count() > 0 and len(parsed) == 1

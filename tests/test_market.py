@@ -6,8 +6,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flatcast.operators import drift, phases
+from flatcast.operators.comparables import value_by_comparables
 from flatcast.operators.spelling import in_usual_spelling
 from flatcast.plans import forecasting, market, price, tables
 from tests.oracle import assert_same_rows
@@ -22,6 +24,23 @@ def test_matches_sql(spark, request, folder, query, sql):
     assert_same_rows(query(spark, data_dir), data_dir, sql)
 
 
+def test_comparables_over_several_periods(spark):
+    # Made-up sales of 75 months, every fifth month without any.
+    sales = [(f"{2000 + m // 12}-{m % 12 + 1:02}-01", 60.0 + 7 * (m * k % 4), 2.0 + 5 * k, 1980 + m * k % 17, 1000.0 + m + k, 1e5) for m in range(75) if m % 5 for k in range(3)]
+    rows = spark.createDataFrame([("BAY", "3 ROOM", *s) for s in sales], "town string, flat_type string, month string, floor_area_sqm double, "
+                                 "storey_median double, lease_commence_date int, price_per_sqm double, resale_price double").withColumn("month", F.to_date("month"))
+    valued = value_by_comparables(rows)
+    # Sales are shuffled once to be compared and once to meet the answers, which are shuffled too.
+    assert valued._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 3
+    number = lambda s: int(s[0][:4]) * 12 + int(s[0][5:7])
+    expected = []
+    for s in sales:
+        near = [c[4] for c in sales if 1 <= number(s) - number(c) <= 12 and abs(s[1] - c[1]) <= 10 and abs(s[2] - c[2]) <= 6 and abs(s[3] - c[3]) <= 10]
+        expected.append((s[4], len(near), round(s[1] * sum(near) / len(near), 4) if near else None, s[0]))
+    found = [(r.price_per_sqm, r.comparables, r.estimate and round(r.estimate, 4), str(r.month)) for r in valued.collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_rows_in_usual_spelling(spark):
     rows = spark.createDataFrame([("Bay", 1), ("BAY", 2), ("bay ", 3), ("BAY", 4), (None, 5), ("b ay", 6)], "town string, n int")
     assert {r.n: r.town for r in in_usual_spelling(rows, ["town"]).collect()} == {1: "BAY", 2: "BAY", 3: "BAY", 4: "BAY", 5: None, 6: "b ay"}

@@ -162,3 +162,17 @@ def test_sales_are_parsed_once_even_if_the_model_is_missing(spark, sf_small, tmp
     monkeypatch.setattr(forecasting, "model_path", lambda *a: str(tmp_path / "lag"))
     monkeypatch.setattr(models, "LAG_PARAMS", {**models.LAG_PARAMS, "maxIter": 2, "maxDepth": 2})
     assert query(spark, sf_small).count() > 0 and len(parsed) == 1
+
+
+def test_sales_are_parsed_once_to_train_and_score(spark, scratch_dir):
+    # Made-up sales.
+    n = F.col("id")
+    sales = spark.range(200).select(
+        F.concat(F.lit("2001-0"), n % 9 + 1).alias("month"), F.lit("BAY").alias("town"), F.lit("3 ROOM").alias("flat_type"), F.lit("1").alias("block"),
+        F.lit("BAY ST").alias("street_name"), F.lit("04 TO 06").alias("storey_range"), (n % 40 + 50).cast("string").alias("floor_area_sqm"),
+        F.lit("A").alias("flat_model"), F.lit("1980").alias("lease_commence_date"), (n * 1000 + 90000).cast("string").alias("resale_price"))
+    for table in ("resale_early", "resale_recent"):
+        sales.write.parquet(f"{scratch_dir}/{table}.parquet")
+    trained, loaded = (price.model_and_rows(spark, scratch_dir, maxIter=1, maxDepth=2)[1] for _ in range(2))
+    assert trained.inputFiles() == [] and loaded.inputFiles()
+    assert trained.count() == 400 and trained.exceptAll(loaded).isEmpty()

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from flatcast.operators.boosting import LEAF, BoostedTrees, nodes_of
+from flatcast.operators.boosting import LEAF, BoostedTrees, bundles, nodes_of, sums_of
 
 NAMES = ["a", "b", "c"]
 
@@ -70,3 +70,20 @@ def test_rows_reach_the_nodes_of_a_plain_walk():
                 node = 2 * node + int(row[feature[node]] > cut[node])
             expected.append(node)
         assert nodes_of(bins, levels[:depth]).tolist() == expected
+
+
+def test_sums_of_bundled_features_equal_those_of_single_features():
+    rng = np.random.default_rng(4)
+    widths = [5, 64, 3, 12, 200]
+    assert sorted(map(sorted, bundles(widths, 1000))) == [[0, 4], [1, 3], [2]] and len(bundles(widths, 1)) == 5
+    blocks = [(np.stack([rng.integers(0, w, n) for w in widths]).astype(np.uint8), rng.integers(-99, 99, n).astype(float)) for n in (700, 300)]
+    levels = [(np.array([1]), np.array([30], np.uint8)), (np.array([0, 3]), np.array([2, LEAF], np.uint8))]
+    for known, side in (([], np.zeros(1, np.int64)), (levels, np.array([1, 2]))):
+        (total, rows), = sums_of(known, side, 2.0, widths)(iter(blocks))
+        expected = np.zeros((2, len(widths), len(side), max(widths)))
+        for bins, rest in blocks:
+            for row, value, node in zip(bins.T, rest, nodes_of(bins, known)):
+                if not known or node % 2 == side[node // 2]:
+                    expected[:, range(len(widths)), node // 2, row] += [[2 * value], [1]]
+        assert (total == expected[0].reshape(total.shape)).all() and (rows == expected[1].reshape(rows.shape)).all()
+    assert list(sums_of(levels, side, 2.0, widths)(iter([]))) == []
